@@ -84,7 +84,7 @@ def split_snapshot_log(logs: DataFrame, zone: str = NSE_ZONE) -> DataFrame:
     position but give no row.  The symbol is the upper-cased file name.
     """
     dumps = logs.select(
-        F.upper(F.regexp_extract("file_name", r"([^/]+?)(\.[A-Za-z]+)?$", 1)).alias("symbol"),
+        F.upper("file_name").alias("symbol"),
         F.posexplode(F.split("content", r"(?<=\})(?=\{)", -1)).alias("seq", "dump"))
     entries = dumps.select(
         "symbol", F.col("seq").cast("bigint").alias("seq"),
