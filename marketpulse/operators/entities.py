@@ -8,6 +8,8 @@ expression is compiled once per task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,24 @@ def named_entities(text: Column, pairs: list[tuple[str, str]]) -> Column:
     return F.array_distinct(F.filter(F.array(*hits), lambda e: e.isNotNull()))
 
 
+def names_any(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    """True when lower(text) matches some entity pattern: one combined regex pass.
+
+    Patterns with back-references are tested one by one, since joining them
+    into one alternation would renumber their groups.
+    """
+    patterns = [p for _, p in pairs]
+    if not patterns:
+        return F.lit(False)
+    if any(re.search(r"\\[1-9]", p) for p in patterns):
+        cond = F.lit(False)
+        for p in patterns:
+            cond = cond | F.lower(text).rlike(p)
+        return F.coalesce(cond, F.lit(False))
+    combined = "|".join(f"(?:{p})" for p in patterns)
+    return F.coalesce(F.lower(text).rlike(combined), F.lit(False))
+
+
 def with_entities(posts: DataFrame, entities: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``entities``: every watch-list company the post's text names (each once)."""
     return posts.withColumn("entities", named_entities(F.col(text_col), watch_list(entities)))

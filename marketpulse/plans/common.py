@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.functions.times import post_time
-from marketpulse.operators.entities import named_entities, watch_list
+from marketpulse.operators.entities import named_entities, names_any, watch_list
 from marketpulse.session import require_utc
 from marketpulse.sources.tables import read_table
 
@@ -30,8 +30,8 @@ def naming_rows(spark: SparkSession, root: str, keep_null_ts: bool = False) -> D
     rows = rows.where(F.col("text").isNotNull())
     if not keep_null_ts:
         rows = rows.where(F.col("ts").isNotNull())
+    rows = rows.where(names_any(F.col("text"), pairs))
     rows = rows.withColumn("entities", named_entities(F.col("text"), pairs))
-    rows = rows.where(F.size("entities") > 0)
     return rows.withColumn("minute", F.date_trunc("minute", "ts")).withColumn("day", F.to_date("ts"))
 
 

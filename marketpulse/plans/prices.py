@@ -202,7 +202,7 @@ def compact_quote_logs(spark: SparkSession, root: str, out: str | None = None) -
     out = out or fresh_dir(spark, "compact_quote_logs")
     entries = quote_src.split_snapshot_log(load(spark, root, "quote_logs"))
     compacted = latest_by_key(entries, ["symbol", "ts"], ["seq"])
-    compacted.repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(out)
+    writers.clustered(compacted, ["symbol"]).write.mode("overwrite").partitionBy("symbol").parquet(out)
     return spark.read.parquet(out).select(
         "symbol", "ts", "day", "open", "high", "low", "close", "volume", "seq")
 

@@ -18,15 +18,24 @@ BAR_STORE_SCHEMA = ("open decimal(18,4), high decimal(18,4), low decimal(18,4),
                     "day date, symbol string")
 
 
+def clustered(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows hash-clustered by ``cols`` over a fixed number of writer tasks, sorted by them.
+
+    Each output folder then gets one file, and the fixed count keeps adaptive
+    execution from folding all writers into one task.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols).sortWithinPartitions(*cols)
+
+
 def write_series(series: DataFrame, root: str, mode: str = "overwrite",
                  fmt: str = "json") -> str:
     """Sentiment series, partitioned by entity and day.
 
     ``overwrite`` replaces the whole output, so a rerun neither fails nor
-    appends.  Rows are first clustered by (entity, day) so each folder gets
-    one file per writing task instead of one per upstream partition.
+    appends.
     """
-    (series.repartition("entity", "day")
+    (clustered(series, ["entity", "day"])
      .write.mode(mode).partitionBy("entity", "day").format(fmt).save(root))
     return root
 
@@ -39,7 +48,7 @@ def read_series(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
 def overwrite_partitions(df: DataFrame, root: str, partition_cols: Sequence[str],
                          fmt: str = "parquet") -> str:
     """Replaces only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (clustered(df, partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(root))
     return root
@@ -78,7 +87,7 @@ def read_bars_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def append_quote_log(quotes: DataFrame, root: str) -> str:
     """Appends quote rows to a Parquet log partitioned by ticker."""
-    quotes.repartition("symbol").write.mode("append").partitionBy("symbol").parquet(root)
+    clustered(quotes, ["symbol"]).write.mode("append").partitionBy("symbol").parquet(root)
     return root
 
 

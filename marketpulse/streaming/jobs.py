@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketpulse.functions.times import post_time
-from marketpulse.operators.entities import named_entities
+from marketpulse.operators.entities import named_entities, names_any
 from marketpulse.operators.filters import subscription_condition
 from marketpulse.operators.merge import latest_by_key
 from marketpulse.operators.sentiment import score_sql
+from marketpulse.sinks.writers import clustered
 from marketpulse.sources.quotes import parse_quote_pages
 from marketpulse.sources.stream import keep_statuses
 
@@ -148,7 +149,7 @@ def upsert_batch(batch: DataFrame, root: str, keys: Sequence[str], order: Sequen
     stage = f"{root}/_staging/batch_id={batch_id}"
     merged.write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(incoming.schema).parquet(stage)
-    (staged.repartition(*partition_cols).write.mode("overwrite")
+    (clustered(staged, partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(root))
 
 
@@ -177,8 +178,8 @@ def stream_minute_sentiment(messages: DataFrame, pairs: list[tuple[str, str]], l
     scored = (posts.select(F.col("event_ts").alias("ts"), text.alias("text"),
                            followers.alias("followers"))
               .where(F.col("text").isNotNull())
+              .where(names_any(F.col("text"), pairs))
               .withColumn("entities", named_entities(F.col("text"), pairs))
-              .where(F.size("entities") > 0)
               .withColumn("score", F.expr(score_sql("text", lexicon_sql)))
               .select("ts", F.explode("entities").alias("entity"),
                       (F.col("followers") * F.col("score")).alias("net")))
