@@ -54,6 +54,17 @@ def sentences_sql(text: str) -> str:
         "s -> size(s.tokens) > 0)")
 
 
+def sentence_tokens_sql(text: str) -> str:
+    """SQL: array of the token arrays of the kept sentences of ``text``.
+
+    Lower-casing the whole text first leaves sentence boundaries unchanged
+    and saves one pass per sentence.
+    """
+    return (
+        f"filter(transform(split(lower({text}), {sql_string(SENTENCE_SPLIT)}, -1), "
+        f"p -> regexp_extract_all(p, {sql_string(TOKEN_PATTERN)}, 0)), toks -> size(toks) > 0)")
+
+
 def weight_sum_sql(toks: str, lexicon_sql: str) -> str:
     """SQL: sum of token weights of a token array, with negation."""
     negators = ", ".join(sql_string(n) for n in NEGATORS)
@@ -71,7 +82,7 @@ def class_sql(toks: str, lexicon_sql: str) -> str:
 def score_sql(text: str, lexicon_sql: str) -> str:
     """SQL: mean of (class - 2) over the kept sentences of ``text``; NULL if none."""
     return (
-        f"aggregate(transform({sentences_sql(text)}, s -> {class_sql('s.tokens', lexicon_sql)} - 2), "
+        f"aggregate(transform({sentence_tokens_sql(text)}, toks -> {class_sql('toks', lexicon_sql)} - 2), "
         "named_struct('total', 0, 'n', 0), "
         "(acc, c) -> named_struct('total', acc.total + c, 'n', acc.n + 1), "
         "acc -> try_divide(cast(acc.total as double), acc.n))")
