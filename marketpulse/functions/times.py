@@ -3,7 +3,8 @@
 Post times carry their own offset (``Tue Mar 03 14:30:05 +0000 2026``).  Price
 feeds write exchange-local wall-clock times; appending the zone id to the text
 and parsing with ``VV`` turns them into instants with the zone's daylight-saving
-rules, whatever the session zone is.
+rules, whatever the session zone is.  Days of instants are UTC days, also
+independent of the session zone.
 """
 
 from __future__ import annotations
@@ -34,7 +35,22 @@ def local_to_utc(local_text: Column, layout: str, zone: str) -> Column:
     return F.try_to_timestamp(F.concat(local_text, F.lit(" " + zone)), F.lit(layout + " VV"))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall-clock time of an instant, whatever the session zone."""
+    return F.convert_timezone(None, F.lit("UTC"), ts)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session zone."""
+    return F.to_date(utc_wall_clock(ts))
+
+
+def utc_day_key(ts: Column) -> Column:
+    """``yyyyMMdd`` of the UTC date of an instant."""
+    return F.date_format(utc_wall_clock(ts), "yyyyMMdd")
+
+
 def local_day(local_text: Column, layout: str) -> Column:
     """Exchange-local calendar date of a wall-clock text (its own date part)."""
-    return F.to_date(F.try_to_timestamp(F.concat(local_text, F.lit(" UTC")),
-                                        F.lit(layout + " VV")))
+    return utc_date(F.try_to_timestamp(F.concat(local_text, F.lit(" UTC")),
+                                       F.lit(layout + " VV")))

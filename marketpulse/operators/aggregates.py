@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.json import parse_variant
+from marketpulse.functions.times import utc_date
 from marketpulse.sources.search import statuses_array
 
 
@@ -21,7 +22,8 @@ def minute_sentiment(weighted: DataFrame) -> DataFrame:
     negative zero into zero.
     """
     series = weighted.groupBy("entity", "minute").agg((F.avg("net") + F.lit(0.0)).alias("avg_net_sentiment"))
-    return series.select("entity", F.to_date("minute").alias("day"), "minute", "avg_net_sentiment")
+    return series.select("entity", utc_date(F.col("minute")).alias("day"), "minute",
+                         "avg_net_sentiment")
 
 
 def weighted_minute_sentiment(scored: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def sentiment_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFrame:
 def late_arrivals(posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """rows, late rows and largest delay (whole seconds, rounded down) per creation day."""
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("ts")
-    agg = posts.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("day")).agg(
+    agg = posts.where(F.col("ts").isNotNull()).groupBy(utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum((delay_us > late_after_seconds * 1_000_000).cast("long")).alias("late_rows"),
         F.max(delay_us).alias("max_us"))
@@ -69,7 +71,7 @@ def late_arrivals(posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame
 
 def notice_counts(kinds: DataFrame) -> DataFrame:
     """Messages per UTC day of arrival and kind."""
-    return kinds.groupBy(F.to_date("received_at").alias("day"), "kind").agg(
+    return kinds.groupBy(utc_date(F.col("received_at")).alias("day"), "kind").agg(
         F.count(F.lit(1)).alias("messages"))
 
 

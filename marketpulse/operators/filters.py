@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.functions.text import has_all_terms, tokens
-from marketpulse.functions.times import post_time
+from marketpulse.functions.times import post_time, utc_date
 from marketpulse.sources.posts import coordinate
 
 Box = tuple[float, float, float, float]  # west, south, east, north
@@ -134,7 +134,7 @@ def search_condition(text: Column, lang: Column, ts: Column, favorite_count: Col
     cond = has_all_terms(tokens(text), keyword)
     if language is not None:
         cond = cond & (lang == F.lit(language))
-    day = F.to_date(ts)
+    day = utc_date(ts)
     if since is not None:
         cond = cond & (day >= F.lit(since))
     if until is not None:

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,6 @@ def classify_sentences_model(sentences: DataFrame, model: PipelineModel | Callab
         cls = F.least(F.lit(4), F.greatest(F.lit(0), F.col("prediction").cast("int")))
         return predicted.withColumn("sentence_class", cls).select(*sentences.columns,
                                                                   "sentence_class")
-    import pandas as pd
-
     @F.pandas_udf("int")
     def _predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

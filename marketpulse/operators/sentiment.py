@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,8 +154,6 @@ def register_model_sentiment(spark: SparkSession, predict: Callable, name: str =
 
     The model is called once per Arrow batch, never per row.
     """
-    import pandas as pd
-
     @F.pandas_udf("double")
     def _score(texts: pd.Series) -> pd.Series:
         return pd.Series(predict(texts), index=texts.index, dtype="float64")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.functions.times import post_time
+from marketpulse.functions.times import post_time, utc_date
 from marketpulse.operators import aggregates
 from marketpulse.operators.merge import latest_by_key, merge_keep_incoming
 from marketpulse.plans.common import load
@@ -72,7 +72,7 @@ def search_pages_to_archive(spark: SparkSession, root: str, out: str | None = No
     out = out or fresh_dir(spark, "search_pages_to_archive")
     group = ["keyword", "since", "until"]
     posts = page_posts(spark, root)
-    day = F.to_date(post_time(F.col("created_at")))
+    day = utc_date(post_time(F.col("created_at")))
     posts = posts.where((day >= F.col("since")) & (day < F.col("until")))
     incoming = latest_by_key(posts, [*group, "id"], ["fetched_at", "page_id", "position"])
     incoming = incoming.select(*group, "id", "favorite_count", "text",
@@ -84,7 +84,7 @@ def search_pages_to_archive(spark: SparkSession, root: str, out: str | None = No
         *group, "id", "favorite_count", "text", F.lit("stored").alias("source"))
     merged = merge_keep_incoming(stored, incoming, [*group, "id"])
     write_post_archive(merged, out)
-    return spark.read.schema(ARCHIVE_SCHEMA).json(out).select(
+    return spark.read.schema(ARCHIVE_SCHEMA).option("timeZone", "UTC").json(out).select(
         *group, "id", "favorite_count", "text", "source")
 
 

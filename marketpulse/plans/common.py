@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.functions.times import post_time
+from marketpulse.functions.times import post_time, utc_date
 from marketpulse.operators.entities import named_entities, names_any, watch_list
-from marketpulse.session import require_utc
 from marketpulse.sources.tables import read_table
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    require_utc(spark)
     return read_table(spark, root, name)
 
 
@@ -32,7 +30,7 @@ def naming_rows(spark: SparkSession, root: str, keep_null_ts: bool = False) -> D
         rows = rows.where(F.col("ts").isNotNull())
     rows = rows.where(names_any(F.col("text"), pairs))
     rows = rows.withColumn("entities", named_entities(F.col("text"), pairs))
-    return rows.withColumn("minute", F.date_trunc("minute", "ts")).withColumn("day", F.to_date("ts"))
+    return rows.withColumn("minute", F.date_trunc("minute", "ts")).withColumn("day", utc_date(F.col("ts")))
 
 
 def per_entity(rows: DataFrame) -> DataFrame:

@@ -52,9 +52,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/marketpulse/{name}-{uuid.uuid4().hex}"
 
-
-def require_utc(spark: SparkSession) -> None:
-    """Jobs format days and minutes in UTC; refuse to run in another zone."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"spark.sql.session.timeZone must be UTC, not {zone}")

@@ -36,12 +36,13 @@ def write_series(series: DataFrame, root: str, mode: str = "overwrite",
     appends.
     """
     (clustered(series, ["entity", "day"])
-     .write.mode(mode).partitionBy("entity", "day").format(fmt).save(root))
+     .write.mode(mode).option("timeZone", "UTC").partitionBy("entity", "day").format(fmt)
+     .save(root))
     return root
 
 
 def read_series(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
-    return (spark.read.schema(SERIES_SCHEMA).format(fmt).load(root)
+    return (spark.read.schema(SERIES_SCHEMA).option("timeZone", "UTC").format(fmt).load(root)
             .select("entity", "day", "minute", "avg_net_sentiment"))
 
 
@@ -73,7 +74,7 @@ def export_bars_csv(bars: DataFrame, root: str, partitions: int | None = None) -
     n = partitions or bars.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = bars.repartitionByRange(int(n), "symbol", "ts").sortWithinPartitions("symbol", "ts")
     (ordered.write.mode("overwrite").partitionBy("symbol")
-     .option("header", True).option("quoteAll", False)
+     .option("header", True).option("timeZone", "UTC")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss'Z'").csv(root))
     return root
 
@@ -81,7 +82,7 @@ def export_bars_csv(bars: DataFrame, root: str, partitions: int | None = None) -
 def read_bars_csv(spark: SparkSession, root: str) -> DataFrame:
     schema = ("ts timestamp, day date, open decimal(18,4), high decimal(18,4), "
               "low decimal(18,4), close decimal(18,4), volume bigint, symbol string")
-    return (spark.read.schema(schema).option("header", True)
+    return (spark.read.schema(schema).option("header", True).option("timeZone", "UTC")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss'Z'").csv(root))
 
 
@@ -93,4 +94,7 @@ def append_quote_log(quotes: DataFrame, root: str) -> str:
 
 def write_post_archive(posts: DataFrame, root: str) -> str:
     """JSON-lines archives partitioned by keyword, since and until."""
-    return overwrite_partitions(posts, root, ["keyword", "since", "until"], fmt="json")
+    (clustered(posts, ["keyword", "since", "until"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("timeZone", "UTC")
+     .partitionBy("keyword", "since", "until").json(root))
+    return root

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.functions.times import post_time
+from marketpulse.functions.times import post_time, utc_date
 from marketpulse.sources.tables import COORDINATES_TYPE, USER_TYPE
 
 # Fields of one post as it arrives from the post service, in JSON.
@@ -50,7 +50,7 @@ def project_posts(posts: DataFrame) -> DataFrame:
         "id",
         ts.alias("ts"),
         F.date_trunc("minute", ts).alias("minute"),
-        F.to_date(ts).alias("day"),
+        utc_date(ts).alias("day"),
         "text",
         F.lower("text").alias("main_text"),
         F.col("user.followers_count").alias("followers"),

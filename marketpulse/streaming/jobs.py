@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketpulse.functions.times import post_time
+from marketpulse.functions.times import post_time, utc_date, utc_day_key
 from marketpulse.operators.entities import named_entities, names_any
 from marketpulse.operators.filters import subscription_condition
 from marketpulse.operators.merge import latest_by_key
@@ -49,7 +49,7 @@ def stream_posts_to_lake(messages: DataFrame, root: str, checkpoint: str,
     neither loses nor repeats a row.
     """
     posts = post_messages(messages).select(
-        "body", F.date_format("event_ts", "yyyyMMdd").alias("day_key"))
+        "body", utc_day_key(F.col("event_ts")).alias("day_key"))
     writer = (posts.writeStream.format("text").outputMode("append")
               .partitionBy("day_key").option("maxRecordsPerFile", max_rows_per_file)
               .option("checkpointLocation", checkpoint).option("path", root))
@@ -187,7 +187,7 @@ def stream_minute_sentiment(messages: DataFrame, pairs: list[tuple[str, str]], l
                .groupBy("entity", F.window("ts", "1 minute"))
                .agg(F.avg("net").alias("avg_net_sentiment"))
                .select("entity", F.col("window.start").alias("minute"),
-                       F.to_date(F.col("window.start")).alias("day"),
+                       utc_date(F.col("window.start")).alias("day"),
                        (F.col("avg_net_sentiment") + F.lit(0.0)).alias("avg_net_sentiment")))
     writer = (windows.writeStream.outputMode("update").foreachBatch(_write_batch_output(root))
               .option("checkpointLocation", checkpoint))
