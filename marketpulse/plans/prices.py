@@ -192,6 +192,22 @@ def quote_pages_to_log(spark: SparkSession, root: str, out: str | None = None) -
     return spark.read.parquet(f"{run}/log").select(*QUOTE_COLUMNS)
 
 
+def flag_bad_quote_pages(spark: SparkSession, root: str) -> DataFrame:
+    """seq, symbol and why a polled page gives no quote (NULL when it gives one)."""
+    pages = load(spark, root, "quote_pages")
+    flags = quote_src.flag_bad_quote_pages(pages)
+    parsed = quote_src.parse_quote_pages(pages).select("seq", F.lit(True).alias("parsed"))
+    joined = flags.join(pages.select("seq", F.upper("symbol").alias("symbol")), "seq") \
+        .join(parsed, "seq", "left")
+    error = F.coalesce(F.col("error"), F.when(F.col("parsed").isNull(), F.lit("bad_time")))
+    return joined.select("seq", "symbol", error.alias("error"))
+
+
+def minute_price_returns(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute close-to-close returns of the merged bar store: symbol, ts, r."""
+    return series.minute_returns(merged_bars(spark, root))
+
+
 def split_quote_logs(spark: SparkSession, root: str) -> DataFrame:
     return quote_src.split_snapshot_log(load(spark, root, "quote_logs")).select(
         "symbol", "seq", "ts", "day", "open", "high", "low", "close", "volume")
