@@ -76,16 +76,23 @@ def import_bar_store(spark: SparkSession, root: str, store: str) -> str:
 def apply_pulls(incoming: DataFrame, store: str, stage: str) -> None:
     """Adds pulled bars whose (symbol, ts) is not stored; rewrites only touched partitions.
 
-    The merged partitions are staged first, then swapped in with a dynamic
+    The pulled bars are written to a stage once (parsing JSON is the costly
+    part, and the stage cuts the lineage).  Only store partitions whose
+    (day, symbol) the pulls reach are read: the semi-join on partition
+    columns lets dynamic partition pruning skip every other folder.  The
+    merged partitions are staged too, then swapped in with a dynamic
     partition overwrite, so a failure before the swap leaves the store intact.
     """
     spark = incoming.sparkSession
-    stored = writers.read_bar_store(spark, store)
-    new = incoming.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
-    touched = new.select("day", "symbol").distinct()
-    merged = stored.join(touched, ["day", "symbol"], "left_semi").unionByName(new)
-    merged.write.mode("overwrite").parquet(stage)
-    writers.write_bars_by_day(writers.read_bar_store(spark, stage), store)
+    incoming.write.mode("overwrite").parquet(f"{stage}/incoming")
+    pulled = spark.read.schema(incoming.schema).parquet(f"{stage}/incoming")
+    touched = pulled.select("day", "symbol").distinct()
+    stored = writers.read_bar_store(spark, store).join(touched, ["day", "symbol"], "left_semi")
+    new = pulled.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
+    grown = new.select("day", "symbol").distinct()
+    merged = stored.join(grown, ["day", "symbol"], "left_semi").unionByName(new)
+    merged.write.mode("overwrite").parquet(f"{stage}/merged")
+    writers.write_bars_by_day(writers.read_bar_store(spark, f"{stage}/merged"), store)
 
 
 def intraday_pulls_to_bar_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -218,7 +225,7 @@ def compact_quote_logs(spark: SparkSession, root: str, out: str | None = None) -
     out = out or fresh_dir(spark, "compact_quote_logs")
     entries = quote_src.split_snapshot_log(load(spark, root, "quote_logs"))
     compacted = latest_by_key(entries, ["symbol", "ts"], ["seq"])
-    writers.clustered(compacted, ["symbol"]).write.mode("overwrite").partitionBy("symbol").parquet(out)
+    writers.clustered(compacted, ["symbol", "day"]).write.mode("overwrite").partitionBy("symbol").parquet(out)
     return spark.read.parquet(out).select(
         "symbol", "ts", "day", "open", "high", "low", "close", "volume", "seq")
 

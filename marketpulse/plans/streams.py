@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.functions.times import post_time, utc_date
 from marketpulse.operators.entities import watch_list
 from marketpulse.operators.sentiment import lexicon_literal
 from marketpulse.plans.common import load
@@ -67,13 +68,14 @@ def stream_upsert_quotes(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(table).select(*QUOTE_COLUMNS)
 
 
-# Buckets of the stored post table; a batch rewrites only the buckets it touches.
-POST_BUCKETS = 64
+def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upserts streamed posts into a stored post table by id; the newest delivery wins.
 
-
-def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None,
-                        buckets: int = POST_BUCKETS) -> DataFrame:
-    """Upserts streamed posts into a stored post table by id; the newest delivery wins."""
+    The table is partitioned by the UTC day a post was created (NULL when its
+    time does not parse).  A post keeps its creation time across deliveries,
+    so each id lives in one partition, and a batch of mostly recent posts
+    rewrites only the recent days.
+    """
     run = out or fresh_dir(spark, "stream_upsert_posts")
     table = f"{run}/posts"
     stream = stream_table(spark, root, "stream_messages")
@@ -82,8 +84,9 @@ def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None,
         F.try_variant_get("v", "$.text", "string").alias("text"),
         F.try_variant_get("v", "$.favorite_count", "bigint").alias("favorite_count"),
         F.try_variant_get("v", "$.user.followers_count", "bigint").alias("followers"),
-        F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"))
-    _run(jobs.stream_upsert(posts, table, f"{run}/checkpoint", ["id"], ["msg_no"], ["bucket"]))
+        utc_date(post_time(F.col("created_at"))).alias("created_day"))
+    _run(jobs.stream_upsert(posts, table, f"{run}/checkpoint", ["id"], ["msg_no"],
+                            ["created_day"]))
     return spark.read.parquet(table).select(
         "id", "msg_no", "created_at", "text", "favorite_count", "followers")
 

@@ -88,7 +88,7 @@ def read_bars_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def append_quote_log(quotes: DataFrame, root: str) -> str:
     """Appends quote rows to a Parquet log partitioned by ticker."""
-    clustered(quotes, ["symbol"]).write.mode("append").partitionBy("symbol").parquet(root)
+    clustered(quotes, ["symbol", "day"]).write.mode("append").partitionBy("symbol").parquet(root)
     return root
 
 

@@ -140,7 +140,8 @@ def upsert_batch(batch: DataFrame, root: str, keys: Sequence[str], order: Sequen
     try:
         stored = spark.read.schema(incoming.schema).parquet(root)
         touched = incoming.select(*partition_cols).distinct()
-        stored = stored.join(touched, partition_cols, "left_semi")
+        same_partition = [stored[c].eqNullSafe(touched[c]) for c in partition_cols]
+        stored = stored.join(touched, same_partition, "left_semi")
         merged = latest_by_key(stored.unionByName(incoming), keys, order)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
