@@ -26,31 +26,34 @@ def watch_list(entities: DataFrame, max_entities: int = MAX_ENTITIES) -> list[tu
     return sorted((r["entity"], r["pattern"]) for r in rows)
 
 
+# A pattern made only of these characters has no regex meaning: it matches
+# exactly where it occurs as a substring.
+LITERAL_PATTERN = re.compile(r"[0-9A-Za-z _\-]+")
+
+
+def pattern_condition(lowered: Column, pattern: str) -> Column:
+    """lowered text contains a match of ``pattern``; a plain substring test when literal."""
+    if LITERAL_PATTERN.fullmatch(pattern):
+        return lowered.contains(pattern)
+    return lowered.rlike(pattern)
+
+
 def named_entities(text: Column, pairs: list[tuple[str, str]]) -> Column:
     """Array of the entities whose pattern matches lower(text); empty for NULL text."""
     lowered = F.lower(text)
-    hits = [F.when(lowered.rlike(pattern), F.lit(entity)) for entity, pattern in pairs]
+    hits = [F.when(pattern_condition(lowered, pattern), F.lit(entity)) for entity, pattern in pairs]
     if not hits:
         return F.array().cast("array<string>")
     return F.array_distinct(F.filter(F.array(*hits), lambda e: e.isNotNull()))
 
 
 def names_any(text: Column, pairs: list[tuple[str, str]]) -> Column:
-    """True when lower(text) matches some entity pattern: one combined regex pass.
-
-    Patterns with back-references are tested one by one, since joining them
-    into one alternation would renumber their groups.
-    """
-    patterns = [p for _, p in pairs]
-    if not patterns:
-        return F.lit(False)
-    if any(re.search(r"\\[1-9]", p) for p in patterns):
-        cond = F.lit(False)
-        for p in patterns:
-            cond = cond | F.lower(text).rlike(p)
-        return F.coalesce(cond, F.lit(False))
-    combined = "|".join(f"(?:{p})" for p in patterns)
-    return F.coalesce(F.lower(text).rlike(combined), F.lit(False))
+    """True when lower(text) matches some entity pattern."""
+    lowered = F.lower(text)
+    cond = F.lit(False)
+    for _, pattern in pairs:
+        cond = cond | pattern_condition(lowered, pattern)
+    return F.coalesce(cond, F.lit(False))
 
 
 def with_entities(posts: DataFrame, entities: DataFrame, text_col: str = "text") -> DataFrame:
