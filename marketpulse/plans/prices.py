@@ -182,7 +182,7 @@ def quote_pages_to_filled_minutes(spark: SparkSession, root: str, out: str | Non
     minutes = series.quotes_to_minutes(quote_src.parse_quote_pages(pages))
     filled = series.fill_gaps(minutes, ["last_price"], "linear", 2)
     writers.overwrite_partitions(filled, f"{run}/series", ["symbol", "day"])
-    return spark.read.parquet(f"{run}/series").select(
+    return writers.read_output(spark, f"{run}/series", writers.FILLED_SCHEMA).select(
         "symbol", "day", "minute", "last_price", "is_filled")
 
 
@@ -196,7 +196,7 @@ def quote_pages_to_log(spark: SparkSession, root: str, out: str | None = None) -
     quotes = select_symbols(quote_src.parse_quote_pages(pages), nse)
     latest = latest_by_key(quotes, ["symbol", "ts"], ["seq"]).select(*QUOTE_COLUMNS)
     writers.append_quote_log(latest, f"{run}/log")
-    return spark.read.parquet(f"{run}/log").select(*QUOTE_COLUMNS)
+    return writers.read_output(spark, f"{run}/log", writers.QUOTE_SCHEMA).select(*QUOTE_COLUMNS)
 
 
 def flag_bad_quote_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +226,7 @@ def compact_quote_logs(spark: SparkSession, root: str, out: str | None = None) -
     entries = quote_src.split_snapshot_log(load(spark, root, "quote_logs"))
     compacted = latest_by_key(entries, ["symbol", "ts"], ["seq"])
     writers.clustered(compacted, ["symbol", "day"]).write.mode("overwrite").partitionBy("symbol").parquet(out)
-    return spark.read.parquet(out).select(
+    return writers.read_output(spark, out, writers.LOG_ENTRY_SCHEMA).select(
         "symbol", "ts", "day", "open", "high", "low", "close", "volume", "seq")
 
 

@@ -18,6 +18,7 @@ from marketpulse.plans.common import load
 from marketpulse.plans.posts import BOXES, FOLLOWED_USERS, TRACK_PHRASES
 from marketpulse.plans.prices import QUOTE_COLUMNS, stored_quotes_upsert
 from marketpulse.session import fresh_dir
+from marketpulse.sinks.writers import QUOTE_SCHEMA, read_output
 from marketpulse.sources.stream import keep_statuses
 from marketpulse.sources.tables import stream_table
 from marketpulse.streaming import jobs
@@ -43,7 +44,8 @@ def stream_filtered_posts(spark: SparkSession, root: str, out: str | None = None
     _run(jobs.stream_filtered_posts(stream, f"{run}/posts", f"{run}/checkpoint",
                                     track=TRACK_PHRASES, langs=["en"], follow=FOLLOWED_USERS,
                                     boxes=BOXES))
-    return spark.read.parquet(f"{run}/posts").select("msg_no", "id", "event_ts", "body")
+    schema = "msg_no bigint, id bigint, event_ts timestamp, body string"
+    return read_output(spark, f"{run}/posts", schema)
 
 
 def stream_latest_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -51,7 +53,9 @@ def stream_latest_quotes(spark: SparkSession, root: str, out: str | None = None)
     run = out or fresh_dir(spark, "stream_latest_quotes")
     stream = stream_table(spark, root, "quote_pages")
     _run(jobs.stream_latest_quotes(stream, f"{run}/updates", f"{run}/checkpoint"))
-    latest = jobs.read_latest_emissions(spark, f"{run}/updates", ["symbol", "ts"])
+    latest = jobs.read_latest_emissions(
+        spark, f"{run}/updates", ["symbol", "ts"],
+        "symbol string, ts timestamp, last_price decimal(18,4), day_volume bigint, seq bigint")
     return latest.select("symbol", "ts", "last_price", "day_volume", "seq")
 
 
@@ -65,7 +69,7 @@ def stream_upsert_quotes(spark: SparkSession, root: str, out: str | None = None)
              .option("checkpointLocation", f"{run}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(table).select(*QUOTE_COLUMNS)
+    return read_output(spark, table, QUOTE_SCHEMA).select(*QUOTE_COLUMNS)
 
 
 def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -87,7 +91,9 @@ def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None)
         utc_date(post_time(F.col("created_at"))).alias("created_day"))
     _run(jobs.stream_upsert(posts, table, f"{run}/checkpoint", ["id"], ["msg_no"],
                             ["created_day"]))
-    return spark.read.parquet(table).select(
+    schema = ("id bigint, msg_no bigint, created_at string, text string, favorite_count bigint, "
+              "followers bigint, created_day date")
+    return read_output(spark, table, schema).select(
         "id", "msg_no", "created_at", "text", "favorite_count", "followers")
 
 
@@ -99,6 +105,8 @@ def stream_minute_sentiment(spark: SparkSession, root: str, out: str | None = No
     stream = stream_table(spark, root, "stream_messages")
     _run(jobs.stream_minute_sentiment(stream, pairs, lexicon_sql, f"{run}/updates",
                                       f"{run}/checkpoint"))
-    latest = jobs.read_latest_emissions(spark, f"{run}/updates", ["entity", "minute"])
+    latest = jobs.read_latest_emissions(
+        spark, f"{run}/updates", ["entity", "minute"],
+        "entity string, minute timestamp, day date, avg_net_sentiment double")
     return latest.select("entity", "day", "minute", "avg_net_sentiment")
 

@@ -28,6 +28,29 @@ def clustered(df: DataFrame, cols: Sequence[str], partitions: int | None = None)
     return df.repartition(n, *cols).sortWithinPartitions(*cols)
 
 
+QUOTE_SCHEMA = ("ts timestamp, day date, day_open decimal(18,4), day_high decimal(18,4), "
+                "day_low decimal(18,4), last_price decimal(18,4), day_volume bigint, seq bigint, "
+                "symbol string")
+LOG_ENTRY_SCHEMA = ("ts timestamp, day date, open decimal(18,4), high decimal(18,4), "
+                    "low decimal(18,4), close decimal(18,4), volume bigint, seq bigint, "
+                    "symbol string")
+FILLED_SCHEMA = "minute timestamp, last_price decimal(18,4), is_filled boolean, symbol string, day date"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Reads back what a job wrote, with its declared schema; empty when nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("timeZone", "UTC").format(fmt).load(path)
+
+
 def write_series(series: DataFrame, root: str, mode: str = "overwrite",
                  fmt: str = "json") -> str:
     """Sentiment series, partitioned by entity and day.

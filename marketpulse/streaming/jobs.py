@@ -20,7 +20,7 @@ from marketpulse.operators.entities import named_entities, names_any
 from marketpulse.operators.filters import subscription_condition
 from marketpulse.operators.merge import latest_by_key
 from marketpulse.operators.sentiment import score_sql
-from marketpulse.sinks.writers import clustered
+from marketpulse.sinks.writers import clustered, path_exists, read_output
 from marketpulse.sources.quotes import parse_quote_pages
 from marketpulse.sources.stream import keep_statuses
 
@@ -119,9 +119,10 @@ def stream_latest_quotes(pages: DataFrame, root: str, checkpoint: str,
     return _start(writer, trigger)
 
 
-def read_latest_emissions(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+def read_latest_emissions(spark: SparkSession, root: str, keys: Sequence[str],
+                          schema: str) -> DataFrame:
     """The last emitted row per key of an update-mode stream stored per batch."""
-    emitted = spark.read.parquet(root)
+    emitted = read_output(spark, root, schema + ", batch_id bigint")
     latest = latest_by_key(emitted, keys, ["batch_id"])
     return latest.drop("batch_id")
 
@@ -137,15 +138,13 @@ def upsert_batch(batch: DataFrame, root: str, keys: Sequence[str], order: Sequen
     spark = batch.sparkSession
     keys, partition_cols = list(keys), list(partition_cols)
     incoming = latest_by_key(batch, keys, order)
-    try:
+    if path_exists(spark, root):
         stored = spark.read.schema(incoming.schema).parquet(root)
         touched = incoming.select(*partition_cols).distinct()
         same_partition = [stored[c].eqNullSafe(touched[c]) for c in partition_cols]
         stored = stored.join(touched, same_partition, "left_semi")
         merged = latest_by_key(stored.unionByName(incoming), keys, order)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    else:
         merged = incoming
     stage = f"{root}/_staging/batch_id={batch_id}"
     merged.write.mode("overwrite").parquet(stage)
