@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.functions.json import error_flag, field_as, parse_variant
@@ -70,3 +70,15 @@ def parse_post_archives(archives: DataFrame) -> DataFrame:
         "file_name", "id", "post.created_at", "post.text", "post.favorite_count",
         F.col("post.user.id").alias("user_id"),
         F.col("post.user.followers_count").alias("followers"))
+
+
+def read_archive_files(spark: SparkSession, root: str, pattern: str = "*/*.json") -> DataFrame:
+    """``(file_name, content)`` of archive files below ``root``, one row per whole file.
+
+    ``file_name`` is the path relative to ``root`` (``<folder>/<name>.json``).
+    Files are read whole, so parallelism comes from the number of files.
+    """
+    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True)
+    return files.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.col("value").alias("content"))
