@@ -42,6 +42,7 @@ def classify_sentences_model(sentences: DataFrame, model: PipelineModel | Callab
         cls = F.least(F.lit(4), F.greatest(F.lit(0), F.col("prediction").cast("int")))
         return predicted.withColumn("sentence_class", cls).select(*sentences.columns,
                                                                   "sentence_class")
+
     @F.pandas_udf("int")
     def _predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

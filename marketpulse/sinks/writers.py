@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SERIES_SCHEMA = "entity string, day date, minute timestamp, avg_net_sentiment double"
 BAR_STORE_SCHEMA = ("open decimal(18,4), high decimal(18,4), low decimal(18,4), "
