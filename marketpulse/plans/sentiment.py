@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.functions.times import utc_date
 from marketpulse.operators import aggregates, models, sentiment, spelling
 from marketpulse.operators.series import minute_returns
 from marketpulse.plans.common import load, naming_rows, per_entity
@@ -31,7 +32,34 @@ def scored_naming_rows(spark: SparkSession, root: str, corrected: bool = False)
 
 
 def minute_series(spark: SparkSession, root: str, corrected: bool = False) -> DataFrame:
-    return aggregates.minute_sentiment(per_entity(scored_naming_rows(spark, root, corrected)))
+    """The per-entity minute series, scoring the original or the corrected text."""
+    if not corrected:
+        return aggregates.minute_sentiment(per_entity(scored_naming_rows(spark, root)))
+    return corrected_minute_series(spark, root)
+
+
+def corrected_minute_series(spark: SparkSession, root: str) -> DataFrame:
+    """The series with each text scored after spelling correction.
+
+    The score depends only on the text, so naming rows are first reduced
+    map-side to (text, entity, minute) with the sum and count of followers.
+    Repeated texts collapse before any shuffle, and only these groups, not
+    every row, are joined with the per-text corrected scores.  The mean of
+    products is then sum(score x follower sum) / sum(follower count).
+    """
+    rows = per_entity(naming_rows(spark, root))
+    groups = rows.groupBy("text", "entity", "minute").agg(
+        F.sum("followers").alias("f_sum"), F.count("followers").alias("f_cnt"))
+    fixes = spelling.correct_texts(groups.select("text"), load(spark, root, "dictionary"))
+    scores = sentiment.score_texts(fixes, load(spark, root, "lexicon"), text_col="corrected")
+    joined = groups.join(scores.select("text", "score"), "text", "left")
+    scored = F.col("score").isNotNull() & (F.col("f_cnt") > 0)
+    agg = joined.groupBy("entity", "minute").agg(
+        F.sum(F.when(scored, F.col("score") * F.col("f_sum"))).alias("num"),
+        F.sum(F.when(scored, F.col("f_cnt"))).alias("den"))
+    value = F.when(F.col("den") > 0, F.col("num") / F.col("den") + F.lit(0.0))
+    return agg.select("entity", utc_date(F.col("minute")).alias("day"), "minute",
+                      value.alias("avg_net_sentiment"))
 
 
 def entity_minute_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

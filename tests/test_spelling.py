@@ -71,6 +71,13 @@ def test_corrected_series_scores_corrected_text(spark, lake):
     plain = sentiment.entity_minute_sentiment(spark, root)
     keys = lambda df: sorted((r["entity"], r["minute"]) for r in df.select("entity", "minute").collect())
     assert keys(series) == keys(plain)
+    from marketpulse.operators.aggregates import minute_sentiment
+    row_level = minute_sentiment(sentiment.per_entity(sentiment.scored_naming_rows(spark, root, corrected=True)))
+    expected_values = {(r["entity"], r["minute"]): r["avg_net_sentiment"] for r in row_level.collect()}
+    for r in series.collect():
+        want = expected_values[(r["entity"], r["minute"])]
+        assert (want is None and r["avg_net_sentiment"] is None) or \
+            r["avg_net_sentiment"] == pytest.approx(want, rel=1e-9, abs=1e-9)
     rows = sentiment.scored_naming_rows(spark, root, corrected=True)
     unknown = set().union(*(brute.checked_words(t) for t in texts)) - set(dictionary)
     fixes = brute.suggestions(unknown, dictionary)
