@@ -111,10 +111,24 @@ def classify_sentences_lexicon(sentences: DataFrame, lexicon: DataFrame) -> Data
     return sentences.withColumn("sentence_class", F.expr(class_sql("tokens", lex)).cast("int"))
 
 
+def lexicon_fits_inline(lexicon: DataFrame, max_words: int = MAX_INLINE_LEXICON) -> bool:
+    return lexicon.limit(max_words + 1).count() <= max_words
+
+
 def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
                 out_col: str = "score") -> DataFrame:
-    """Adds the sentence-mean score of ``text_col`` (a double in [-2, 2] or NULL)."""
-    return texts.withColumn(out_col, score_column(text_col, lexicon_literal(lexicon)))
+    """Adds the sentence-mean score of ``text_col`` (a double in [-2, 2] or NULL).
+
+    A lexicon of checked small size is inlined and scored per row with no
+    shuffle; a larger one is joined as a table against the distinct texts,
+    whose scores are then joined back.
+    """
+    if lexicon_fits_inline(lexicon):
+        return texts.withColumn(out_col, score_column(text_col, lexicon_literal(lexicon)))
+    scores = score_texts_by_join(texts.select(text_col), lexicon, text_col)
+    scores = scores.select(F.col("text").alias("__text"), F.col("score").alias(out_col))
+    joined = texts.join(scores, texts[text_col].eqNullSafe(scores["__text"]), "left")
+    return joined.drop("__text")
 
 
 def score_texts_by_join(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:

@@ -102,3 +102,17 @@ def test_sql_functions(spark, root):
     # A made-up batch model: the text length, clipped to [-2, 2].
     register_model_sentiment(spark, lambda s: s.str.len().clip(-2, 2).astype(float), "LenSentiment")
     assert spark.sql("SELECT LenSentiment('abc') AS v").first()["v"] == 2.0
+
+
+def test_large_lexicon_scores_like_inline(spark, root, monkeypatch):
+    from marketpulse.operators import sentiment as scorer
+    texts = spark.read.parquet(f"{root}/tweets.parquet").select("text").limit(500)
+    lexicon = spark.read.parquet(f"{root}/lexicon.parquet")
+    inline = {r["text"]: r["score"] for r in scorer.score_texts(texts, lexicon).collect()}
+    monkeypatch.setattr(scorer, "MAX_INLINE_LEXICON", 5)
+    monkeypatch.setattr(scorer.lexicon_fits_inline, "__defaults__", (5,))
+    joined = scorer.score_texts(texts, lexicon).collect()
+    assert len(joined) == 500
+    for r in joined:
+        want = inline[r["text"]]
+        assert (want is None and r["score"] is None) or r["score"] == pytest.approx(want)
