@@ -170,3 +170,27 @@ def test_flagship_hand_case(spark, tmp_path):
                 for r in sentiment.weighted_minute_sentiment(spark, folder).collect()}
     assert weighted[("apple", m(2018, 14, 30))] == (pytest.approx(30 / 110), 3)
     assert weighted[("tesla", m(2019, 14, 30))] == (None, 1)
+
+
+def test_corrected_flagship_hand_case(spark, tmp_path):
+    # Made-up posts: a misspelt sentiment word counts only after correction.
+    folder = str(tmp_path / "lake")
+    words = ["apple", "google", "pineapple", "is", "great", "good", "weak", "awful", "not"]
+    write_tables(spark, folder, {
+        "tweets": [
+            post(1, "Tue Jan 09 14:30:05 +0000 2018", 100, "Apple is great. Google is weak."),
+            post(2, "Tue Jan 09 14:30:59 +0000 2018", 10, "Pineapple is awfull."),
+            post(3, "Tue Jan 09 14:31:20 +0000 2018", 999, "Aple is great."),
+            post(4, "Tue Jan 09 14:32:00 +0000 2018", 4, "Apple is grxxt."),
+        ],
+        "entities": [("apple", "apple", "AAPL", "NASDAQ"), ("google", "google", "GOOGL", "NASDAQ")],
+        "lexicon": [("great", 2), ("good", 1), ("weak", -1), ("awful", -2)],
+        "dictionary": [(w, 1) for w in words],
+    })
+    m = lambda mi: dt.datetime(2018, 1, 9, 14, mi)
+    plain = {(r["entity"], r["minute"]): r["avg_net_sentiment"]
+             for r in sentiment.entity_minute_sentiment(spark, folder, str(tmp_path / "a")).collect()}
+    fixed = {(r["entity"], r["minute"]): r["avg_net_sentiment"]
+             for r in sentiment.entity_minute_sentiment_corrected(spark, folder, str(tmp_path / "b")).collect()}
+    assert plain == {("apple", m(30)): 25.0, ("google", m(30)): 50.0, ("apple", m(32)): 0.0}
+    assert fixed == {("apple", m(30)): 15.0, ("google", m(30)): 50.0, ("apple", m(32)): 0.0}
