@@ -26,7 +26,7 @@ QUOTE_COLUMNS = ["symbol", "ts", "day", "day_open", "day_high", "day_low", "last
 def select_watch_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Landed bar responses of watch-list tickers, tickers upper-cased."""
     responses = load(spark, root, "intraday_responses").select("seq", "symbol", "fetched_at")
-    return select_symbols(responses, load(spark, root, "entities"))
+    return select_symbols(responses, load(spark, root, "entities")).select("seq", "symbol", "fetched_at")
 
 
 def flag_bad_intraday_payloads(spark: SparkSession, root: str) -> DataFrame:
