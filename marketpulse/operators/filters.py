@@ -158,5 +158,5 @@ def select_symbols(df: DataFrame, symbols: Iterable[str] | DataFrame,
     upper = df.withColumn(column, F.upper(column))
     if isinstance(symbols, DataFrame):
         listed = symbols.select(F.upper("symbol").alias(column)).distinct()
-        return upper.join(F.broadcast(listed), column, "left_semi").select(*df.columns)
+        return upper.join(listed, column, "left_semi").select(*df.columns)
     return upper.where(F.col(column).isin([s.upper() for s in symbols]))

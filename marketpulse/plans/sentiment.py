@@ -153,7 +153,7 @@ def sentiment_vs_price_returns(spark: SparkSession, root: str, lag: int = 1) ->
         .select("entity", F.upper("symbol").alias("symbol"))
     series = minute_series(spark, root).select(
         "entity", "minute", F.col("avg_net_sentiment").alias("s"))
-    series = series.join(F.broadcast(entities), "entity")
+    series = series.join(entities, "entity")
     returns = minute_returns(merged_bars(spark, root))
     corr = aggregates.lagged_correlation(series, returns, lag)
     out = entities.join(corr, ["entity", "symbol"], "left")
