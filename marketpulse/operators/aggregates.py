@@ -152,3 +152,19 @@ def lagged_correlation(sentiment: DataFrame, returns: DataFrame, lag: int = 1) -
                   F.col("cov") / F.sqrt(F.col("vs") * F.col("vr")))
     return agg.select("entity", "symbol", F.lit(lag).alias("lag"), "n", corr.alias("correlation"))
 
+
+
+def delivery_delays(posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC hour of arrival: deliveries, mean and largest delay (seconds) and late ones.
+
+    ``posts`` carries ``received_at`` and ``event_ts`` (creation instant).
+    """
+    delay_us = F.unix_micros("received_at") - F.unix_micros("event_ts")
+    hour = F.date_trunc("hour", "received_at")
+    agg = posts.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.avg(delay_us).alias("avg_us"), F.max(delay_us).alias("max_us"),
+        F.sum((delay_us > late_after_seconds * 1_000_000).cast("long")).alias("late"))
+    return agg.select("hour", "deliveries", (F.col("avg_us") / 1_000_000).alias("avg_delay_s"),
+                      F.floor(F.col("max_us") / F.lit(1_000_000)).cast("long").alias("max_delay_s"),
+                      "late")

@@ -115,3 +115,11 @@ def stream_notice_counts(spark: SparkSession, root: str) -> DataFrame:
 def deleted_post_report(spark: SparkSession, root: str) -> DataFrame:
     notices = stream_src.delete_notices(load(spark, root, "stream_messages"))
     return aggregates.deleted_post_report(load(spark, root, "tweets").select("id"), notices)
+
+
+def stream_delivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How far post deliveries of the raw stream trail their creation, per hour of arrival."""
+    posts = stream_src.keep_statuses(load(spark, root, "stream_messages"))
+    posts = posts.select("received_at", post_time(F.col("created_at")).alias("event_ts")) \
+        .where(F.col("event_ts").isNotNull())
+    return aggregates.delivery_delays(posts)
