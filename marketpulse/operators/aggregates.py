@@ -168,3 +168,27 @@ def delivery_delays(posts: DataFrame, late_after_seconds: int = 3600) -> DataFra
     return agg.select("hour", "deliveries", (F.col("avg_us") / 1_000_000).alias("avg_delay_s"),
                       F.floor(F.col("max_us") / F.lit(1_000_000)).cast("long").alias("max_delay_s"),
                       "late")
+
+
+def top_author_share(weighted: DataFrame, top_fraction: float = 0.01,
+                     accuracy: int = 10000) -> DataFrame:
+    """Share of each (entity, day)'s absolute follower-scaled sentiment from its top authors.
+
+    Per author the weight is the sum of |net|.  The cut-off is the approximate
+    ``1 - top_fraction`` quantile of author weights, from a sketch that merges
+    across tasks; authors at or above it are the top.  Only one threshold row
+    per (entity, day) meets the author rows in the final join.
+    """
+    authors = (weighted.where(F.col("net").isNotNull() & F.col("user_id").isNotNull())
+               .groupBy("entity", "day", "user_id").agg(F.sum(F.abs("net")).alias("w")))
+    cut = authors.groupBy("entity", "day").agg(
+        F.count(F.lit(1)).alias("authors"), F.sum("w").alias("total"),
+        F.percentile_approx("w", 1.0 - top_fraction, accuracy).alias("threshold"))
+    top = authors.join(cut.select("entity", "day", "threshold"), ["entity", "day"]) \
+        .where(F.col("w") >= F.col("threshold")) \
+        .groupBy("entity", "day").agg(F.sum("w").alias("top_w"), F.count(F.lit(1)).alias("top_authors"))
+    out = cut.join(top, ["entity", "day"], "left")
+    share = F.when(F.col("total") > 0, F.coalesce("top_w", F.lit(0.0)) / F.col("total"))
+    return out.select("entity", "day", "authors", F.coalesce("top_authors", F.lit(0)).cast("long")
+                      .alias("top_authors"), F.col("threshold").alias("threshold"),
+                      share.alias("top_share"))

@@ -180,3 +180,9 @@ def sentiment_lag_profile(spark: SparkSession, root: str, lags=range(0, 6)) -> D
             F.coalesce("n", F.lit(0)).cast("long").alias("n"), "correlation")
         profile = rows if profile is None else profile.unionByName(rows)
     return profile
+
+
+def author_influence(spark: SparkSession, root: str, top_fraction: float = 0.01) -> DataFrame:
+    """Per company and UTC day, how much of the follower-scaled sentiment its top 1% of authors carry."""
+    rows = per_entity(scored_naming_rows(spark, root))
+    return aggregates.top_author_share(rows, top_fraction)

@@ -116,3 +116,26 @@ def test_large_lexicon_scores_like_inline(spark, root, monkeypatch):
     for r in joined:
         want = inline[r["text"]]
         assert (want is None and r["score"] is None) or r["score"] == pytest.approx(want)
+
+
+def test_author_influence_against_pandas(spark, root):
+    rows = sentiment.per_entity(sentiment.scored_naming_rows(spark, root)) \
+        .select("entity", "day", "user_id", "followers", "score").toPandas()
+    rows = rows.dropna(subset=["user_id", "followers", "score"])
+    rows["w"] = (rows["followers"] * rows["score"]).abs()
+    weights = rows.groupby(["entity", "day", "user_id"])["w"].sum().reset_index()
+    got = sentiment.author_influence(spark, root).collect()
+    assert got
+    for r in got:
+        w = weights[(weights.entity == r["entity"]) & (weights.day == r["day"])]["w"].sort_values()
+        assert r["authors"] == len(w)
+        t = min(w, key=lambda v: abs(v - r["threshold"]))
+        assert t == pytest.approx(r["threshold"], rel=1e-9, abs=1e-9)
+        rank = (w < t - 1e-9).sum() / len(w)
+        assert rank <= 0.99 + 0.01 and (w <= t + 1e-9).sum() / len(w) >= 0.99 - 0.01
+        top = w[w >= t - 1e-9]
+        assert r["top_authors"] == len(top)
+        if w.sum() > 0:
+            assert r["top_share"] == pytest.approx(top.sum() / w.sum())
+        else:
+            assert r["top_share"] is None
