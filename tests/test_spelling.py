@@ -8,9 +8,9 @@ from marketpulse.plans import sentiment
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def lake(spark, roots):
-    root = roots["sf0.01"]
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def lake(spark, roots, request):
+    root = roots[request.param]
     texts = [r["text"] for r in spark.read.parquet(f"{root}/tweets.parquet")
              .select("text").where("text IS NOT NULL").distinct().collect()]
     words = {r["word"]: r["frequency"] for r in spark.read.parquet(f"{root}/dictionary.parquet").collect()}
