@@ -19,14 +19,17 @@ ARCHIVE_SCHEMA = ("id bigint, favorite_count bigint, text string, source string,
 
 
 def flag_bad_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Flags each landed search page: malformed, missing its posts array, or usable (NULL)."""
     return search_src.flag_bad_search_pages(load(spark, root, "search_pages"))
 
 
 def unnest_search_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every post of every usable search page, with its page and 0-based position."""
     return search_src.unnest_search_pages(load(spark, root, "search_pages"))
 
 
 def parse_post_archives(spark: SparkSession, root: str) -> DataFrame:
+    """One row per archive file and post id; of repeated keys the one written last wins."""
     return search_src.parse_post_archives(load(spark, root, "post_archives"))
 
 
@@ -89,30 +92,36 @@ def search_pages_to_archive(spark: SparkSession, root: str, out: str | None = No
 
 
 def top_posts_by_favorites(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Per search keyword, the k most favourited distinct posts its pages returned."""
     return aggregates.top_posts(page_posts(spark, root), "keyword", k)
 
 
 def collection_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Page size and running count of distinct posts per search request; failed pages flagged."""
     pages = load(spark, root, "search_pages")
     flags = search_src.flag_bad_search_pages(pages)
     return aggregates.collection_progress(pages, flags, search_src.unnest_search_pages(pages))
 
 
 def keep_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Post messages of the raw stream, bodies unchanged; notices and broken bodies dropped."""
     return stream_src.keep_statuses(load(spark, root, "stream_messages")).select(
         "msg_no", "id", "created_at", "body")
 
 
 def classify_stream_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Kind of every raw stream message: status, a notice kind, unknown or malformed."""
     return stream_src.classify_stream_messages(load(spark, root, "stream_messages"))
 
 
 def stream_notice_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw stream messages per UTC day of arrival and kind, to watch collection health."""
     kinds = stream_src.classify_stream_messages(load(spark, root, "stream_messages"))
     return aggregates.notice_counts(kinds)
 
 
 def deleted_post_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lake posts named by delete notices: notice count and first notice time (nothing is deleted)."""
     notices = stream_src.delete_notices(load(spark, root, "stream_messages"))
     return aggregates.deleted_post_report(load(spark, root, "tweets").select("id"), notices)
 

@@ -11,6 +11,7 @@ from marketpulse.sources.tables import read_table
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Reads one landed table below ``root`` with its declared schema."""
     return read_table(spark, root, name)
 
 

@@ -37,23 +37,28 @@ def filter_mentions(spark: SparkSession, root: str, entity: str = "vanta") -> Da
 def search_posts(spark: SparkSession, root: str, keyword: str = "vanta earnings",
                  lang: str = "en", since: dt.date = dt.date(2026, 3, 9),
                  until: dt.date = dt.date(2026, 3, 14), min_faves: int = 10) -> DataFrame:
+    """Rows a keyword search would return: all terms as tokens, language, day range, favourites floor."""
     return post_view(filters.search_posts(load(spark, root, "tweets"), keyword, lang, since,
                                           until, min_faves))
 
 
 def filter_track_phrases(spark: SparkSession, root: str, phrases=tuple(TRACK_PHRASES)) -> DataFrame:
+    """Rows containing every word of some tracked phrase, in any order."""
     return post_view(filters.filter_track(load(spark, root, "tweets"), list(phrases)))
 
 
 def filter_languages(spark: SparkSession, root: str, langs=("en", "hi")) -> DataFrame:
+    """Rows written in one of the listed languages."""
     return post_view(filters.filter_language(load(spark, root, "tweets"), list(langs)))
 
 
 def filter_followed_users(spark: SparkSession, root: str, users=tuple(FOLLOWED_USERS)) -> DataFrame:
+    """Rows written by one of the followed authors."""
     return post_view(filters.filter_follow(load(spark, root, "tweets"), list(users)))
 
 
 def filter_locations(spark: SparkSession, root: str, boxes=tuple(BOXES)) -> DataFrame:
+    """Rows whose point lies in one of the (west, south, east, north) boxes."""
     return post_view(filters.filter_locations(load(spark, root, "tweets"), list(boxes)))
 
 
@@ -64,10 +69,12 @@ def filter_posts_combined(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_posts(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """A stable pseudo-random sample of posts by id (all copies of an id together)."""
     return post_view(filters.sample_posts(load(spark, root, "tweets"), fraction, seed))
 
 
 def tag_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (post id, company) pairs where the post's text names the company."""
     return tag(load(spark, root, "tweets"), load(spark, root, "entities"))
 
 
@@ -83,19 +90,23 @@ def latest_post_revision(spark: SparkSession, root: str) -> DataFrame:
 def backfill_posts(spark: SparkSession, root: str,
                    before: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc),
                    n: int = 1000) -> DataFrame:
+    """The n latest distinct posts created before an instant, ranked, as a stream asks for on opening."""
     posts = post_view(load(spark, root, "tweets"))
     return aggregates.backfill_posts(posts, before, n)
 
 
 def entity_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Naming rows, distinct posts and distinct authors per company and UTC day."""
     return aggregates.mention_counts(per_entity(naming_rows(spark, root)))
 
 
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct authors per company and UTC day (HyperLogLog++, 1% error)."""
     return aggregates.approx_distinct_authors(per_entity(naming_rows(spark, root)))
 
 
 def late_arrivals_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, rows landing over an hour late and the largest delay per creation day."""
     tweets = load(spark, root, "tweets")
     posts = tweets.select(filters.post_time(F.col("created_at")).alias("ts"), "ingested_at")
     return aggregates.late_arrivals(posts)

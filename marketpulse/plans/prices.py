@@ -30,18 +30,22 @@ def select_watch_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_bad_intraday_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Flags each landed bar response: malformed, missing its time series, or usable."""
     return bar_src.flag_bad_intraday_payloads(load(spark, root, "intraday_responses"))
 
 
 def parse_intraday_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Typed one-minute bars (UTC time, local day, decimal prices) of every usable response."""
     return bar_src.parse_intraday_bars(load(spark, root, "intraday_responses"))
 
 
 def scan_bar_store(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bars of the stored day files; fails on a file that does not parse."""
     return bar_src.scan_bar_store(load(spark, root, "bar_day_files"))
 
 
 def trading_days_per_pull(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct exchange-local days each pull covers: the store partitions it may rewrite."""
     return series.trading_days(parse_intraday_bars(spark, root))
 
 
@@ -51,6 +55,7 @@ def incoming_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars plus the latest pulled bar of every minute not stored."""
     stored = scan_bar_store(spark, root)
     incoming = incoming_bars(spark, root).select(*BAR_COLUMNS)
     return merge_keep_existing(stored, incoming, ["symbol", "ts"])
@@ -141,20 +146,24 @@ def bar_store_to_csv(spark: SparkSession, root: str, out: str | None = None) ->
 # -- quotes -------------------------------------------------------------------
 
 def extract_quote_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The hidden JSON payload of each quote page, trimmed; NULL when missing."""
     return quote_src.extract_quote_payloads(load(spark, root, "quote_pages"))
 
 
 def parse_quote_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One typed quote row (UTC time, running day values) per page with a usable payload."""
     return quote_src.parse_quote_pages(load(spark, root, "quote_pages")).select(
         "seq", "symbol", "ts", "day", "day_open", "day_high", "day_low", "last_price", "day_volume")
 
 
 def latest_quote_per_time(spark: SparkSession, root: str) -> DataFrame:
+    """The last poll of each ticker and update time, whole row."""
     quotes = quote_src.parse_quote_pages(load(spark, root, "quote_pages"))
     return latest_by_key(quotes, ["symbol", "ts"], ["seq"]).select(*QUOTE_COLUMNS)
 
 
 def quotes_to_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """The latest quote of each ticker and UTC minute."""
     quotes = quote_src.parse_quote_pages(load(spark, root, "quote_pages"))
     minutes = series.quotes_to_minutes(quotes)
     return minutes.select("symbol", "minute", "day", "ts", "last_price", "day_high", "day_low",
@@ -162,14 +171,17 @@ def quotes_to_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Skipped minutes between consecutive quote minutes of one ticker and trading day."""
     return series.find_price_gaps(quotes_to_minutes(spark, root))
 
 
 def interpolate_prices_linear(spark: SparkSession, root: str) -> DataFrame:
+    """Quote minutes with gaps of one or two minutes filled on a straight line."""
     return series.fill_gaps(quotes_to_minutes(spark, root), ["last_price"], "linear", 2)
 
 
 def carry_forward_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Quote minutes with gaps of one or two minutes filled with the price before."""
     return series.fill_gaps(quotes_to_minutes(spark, root), ["last_price"], "previous", 2)
 
 
@@ -216,6 +228,7 @@ def minute_price_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_quote_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry of every back-to-back dump of each snapshot log."""
     return quote_src.split_snapshot_log(load(spark, root, "quote_logs")).select(
         "symbol", "seq", "ts", "day", "open", "high", "low", "close", "volume")
 
@@ -231,5 +244,6 @@ def compact_quote_logs(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def stored_quotes_upsert(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Merges one stream batch of quote pages into the stored quote table."""
     quotes = quote_src.parse_quote_pages(batch).select(*QUOTE_COLUMNS)
     upsert_batch(quotes, root, ["symbol", "ts"], ["seq"], ["symbol", "day"], batch_id)

@@ -15,6 +15,7 @@ from marketpulse.sinks.writers import read_series, write_series
 
 
 def distinct_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct non-NULL post texts of the lake."""
     return load(spark, root, "tweets").select("text").where(F.col("text").isNotNull()).distinct()
 
 
@@ -83,19 +84,23 @@ def entity_minute_sentiment_corrected(spark: SparkSession, root: str,
 
 
 def weighted_minute_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Follower-weighted mean score per company and minute, and the number of naming rows."""
     return aggregates.weighted_minute_sentiment(per_entity(scored_naming_rows(spark, root)))
 
 
 def approx_sentiment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of post scores per company and UTC day."""
     scored = per_entity(scored_naming_rows(spark, root)).where(F.col("score").isNotNull())
     return aggregates.sentiment_quantiles(scored)
 
 
 def split_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Sentences and lower-case tokens of each distinct post text."""
     return sentiment.split_sentences(distinct_texts(spark, root))
 
 
 def classify_sentences_lexicon(spark: SparkSession, root: str) -> DataFrame:
+    """Lexicon class 0..4 of each sentence of each distinct post text."""
     sents = sentiment.split_sentences(distinct_texts(spark, root))
     classes = sentiment.classify_sentences_lexicon(sents, load(spark, root, "lexicon"))
     return classes.select("text", "sentence_no", "sentence_class")
@@ -125,6 +130,7 @@ def classify_sentences_model(spark: SparkSession, root: str, model=None,
 
 
 def score_post_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Sentence-mean score in [-2, 2] of each distinct post text."""
     texts = distinct_texts(spark, root)
     return sentiment.score_texts(texts, load(spark, root, "lexicon"))
 
@@ -140,10 +146,12 @@ def sentiment_sql_function(spark: SparkSession, root: str) -> DataFrame:
 
 
 def suggest_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """A dictionary suggestion (or none) for every distinct unknown word of the post texts."""
     return spelling.suggest_corrections(load(spark, root, "tweets"), load(spark, root, "dictionary"))
 
 
 def correct_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct post text with its spelling corrected, all or nothing per text."""
     return spelling.correct_texts(load(spark, root, "tweets"), load(spark, root, "dictionary"))
 
 
