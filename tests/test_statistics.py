@@ -139,3 +139,17 @@ def test_author_influence_against_pandas(spark, root):
             assert r["top_share"] == pytest.approx(top.sum() / w.sum())
         else:
             assert r["top_share"] is None
+
+
+def test_backfill_with_repeated_latest_rows(spark):
+    import datetime as dt
+    from marketpulse.operators.aggregates import backfill_posts
+    t = lambda m: dt.datetime(2026, 3, 2, 12, m)
+    # Made-up rows: the two latest posts repeat many times, so the ordered head is all repeats.
+    rows = [(1, t(50))] * 30 + [(2, t(49))] * 30 + [(i, t(i % 40)) for i in range(3, 40)]
+    df = spark.createDataFrame(rows, "id bigint, ts timestamp").repartition(4)
+    got = [(r["rank"], r["id"], r["ts"]) for r in backfill_posts(df, t(59), 5).collect()]
+    distinct = sorted(set(rows), key=lambda p: (p[1], p[0]), reverse=True)[:5]
+    assert got == [(i + 1, p[0], p[1]) for i, p in enumerate(distinct)]
+    fast = [(r["rank"], r["id"], r["ts"]) for r in backfill_posts(df, t(59), 5, oversample=20).collect()]
+    assert fast == got
