@@ -52,3 +52,21 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/marketpulse/{name}-{uuid.uuid4().hex}"
 
+
+
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system Spark uses for it."""
+    return _status(spark, path) is not None
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder on the file system Spark uses for it."""
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()

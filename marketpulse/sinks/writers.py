@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketpulse.session import path_exists
+
 SERIES_SCHEMA = "entity string, day date, minute timestamp, avg_net_sentiment double"
 BAR_STORE_SCHEMA = ("open decimal(18,4), high decimal(18,4), low decimal(18,4), "
                     "close decimal(18,4), volume bigint, ts timestamp, seq bigint, "
@@ -36,13 +38,6 @@ LOG_ENTRY_SCHEMA = ("ts timestamp, day date, open decimal(18,4), high decimal(18
 FILLED_SCHEMA = "minute timestamp, last_price decimal(18,4), is_filled boolean, symbol string, day date"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_output(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
     """Reads back what a job wrote, with its declared schema; empty when nothing was written."""
     if not path_exists(spark, path):

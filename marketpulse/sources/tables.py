@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketpulse.session import is_dir
+
 USER_TYPE = "struct<id: bigint, screen_name: string, followers_count: bigint>"
 COORDINATES_TYPE = "struct<type: string, coordinates: array<double>>"
 
@@ -40,13 +42,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read landed table ``name`` as a file stream; new files are new input.
@@ -58,6 +53,6 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

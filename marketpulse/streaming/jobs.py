@@ -20,7 +20,8 @@ from marketpulse.operators.entities import named_entities, names_any
 from marketpulse.operators.filters import subscription_condition
 from marketpulse.operators.merge import latest_by_key
 from marketpulse.operators.sentiment import score_sql
-from marketpulse.sinks.writers import clustered, path_exists, read_output
+from marketpulse.session import path_exists
+from marketpulse.sinks.writers import clustered, read_output
 from marketpulse.sources.quotes import parse_quote_pages
 from marketpulse.sources.stream import keep_statuses
 

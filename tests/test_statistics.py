@@ -153,3 +153,17 @@ def test_backfill_with_repeated_latest_rows(spark):
     assert got == [(i + 1, p[0], p[1]) for i, p in enumerate(distinct)]
     fast = [(r["rank"], r["id"], r["ts"]) for r in backfill_posts(df, t(59), 5, oversample=20).collect()]
     assert fast == got
+
+
+def test_follow_by_table_and_symbol_list(spark, root):
+    from marketpulse.operators import filters
+    tweets = spark.read.parquet(f"{root}/tweets.parquet")
+    ids = spark.createDataFrame([(1234567890,), (3000000001,), (3000000002,)], "user_id bigint")
+    by_table = sorted(r["id"] for r in filters.filter_follow(tweets, ids).select("id").collect())
+    by_list = sorted(r["id"] for r in filters.filter_follow(
+        tweets, [1234567890, 3000000001, 3000000002]).select("id").collect())
+    assert by_table == by_list and by_table
+    responses = spark.read.parquet(f"{root}/intraday_responses.parquet").select("seq", "symbol")
+    listed = filters.select_symbols(responses, ["vnta", "QLLN"]).collect()
+    assert listed and {r["symbol"] for r in listed} <= {"VNTA", "QLLN"}
+    assert [c for c in filters.select_symbols(responses, ["VNTA"]).columns] == ["seq", "symbol"]
