@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.common import read_table, staged
+from marketpulse.llm.common import free_name, read_table, staged
 
 # A run of at least 16 characters that holds a digit or two capitals in a row.
 CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*(?:[0-9]|[A-Z]{2}))[A-Za-z0-9+/_\-]{16,}"
@@ -109,11 +109,12 @@ def find_secrets(docs: DataFrame, key: str, text: str, path: str, dictionary: Da
 
 def redact(docs: DataFrame, key: str, text: str, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark``, the longest first; all rows and columns stay."""
-    held = secrets.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
-        F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)["value"].alias("_values"))
-    clean = F.aggregate(F.coalesce("_values", F.array().cast("array<string>")), F.col(text),
-                        lambda t, v: F.replace(t, v, F.lit(mark)))
-    return docs.join(held, F.col(key) == F.col("_key"), "left").withColumn(text, clean).drop("_key", "_values")
+    held_key, values = free_name(docs, "secret_key"), free_name(docs, "secret_values")
+    held = secrets.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(held_key)).agg(
+        F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)["value"].alias(values))
+    clean = F.when(F.col(values).isNull(), F.col(text)).otherwise(
+        F.aggregate(values, F.col(text), lambda t, v: F.replace(t, v, F.lit(mark))))
+    return (docs.join(held, F.col(key) == F.col(held_key), "left").withColumn(text, clean).select(docs.columns))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.common import read_table, staged
+from marketpulse.llm.common import read_table, staged, with_row_key
 from marketpulse.llm.components import components
 
 BITS = 64
@@ -237,6 +237,21 @@ def near_duplicates(docs: DataFrame, key: str, text: str, shingle_words: int = 4
                     F.coalesce("component_id", "key").alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, key: str, text: str, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest key.
+
+    All columns stay.  Rows that share key and text are copies, too.
+    """
+    rows, row = with_row_key(docs, key, text)
+    groups = staged(near_duplicates(rows, row, text, shingle_words, max_bits), "groups")
+    copies = groups.where(F.col(row) != F.col("component_id")).select(row)
+    kept = rows.join(copies, row, "left_anti")
+    repeated = groups.groupBy(row).count().where("count > 1").select(row)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, row, "left_anti").union(kept.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.select(docs.columns)
+
+
 def document_copies(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, at most 4 bits apart."""
     return near_duplicates(read_table(spark, root, "documents"), "doc_id", "text", shingle_words=4, max_bits=4)

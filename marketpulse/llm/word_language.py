@@ -125,7 +125,7 @@ def forward_backward(emitted: np.ndarray, moves: np.ndarray, first: np.ndarray)
     return both / both.sum(axis=1, keepdims=True), ahead, back
 
 
-def train(texts: list[str], langs: list[str], rounds: int = 2, seed: int = 7) -> Tagger:
+def train(texts: list[str], langs: list[str], batches: int = 60, seed: int = 7) -> Tagger:
     """Fits a tagger by gradient steps on the chain's likelihood.
 
     The labelled texts are cut into sentences and put together anew in random
@@ -139,36 +139,34 @@ def train(texts: list[str], langs: list[str], rounds: int = 2, seed: int = 7) ->
     tagger = Tagger(labels, np.zeros((SLOTS + 1, len(labels)), np.float32), np.full((len(labels),) * 2, 1 / len(labels)))
     seen, seen_moves = np.full_like(tagger.weights, 1e-2), np.full(tagger.moves.shape, 1e-2)
     raw_moves = np.zeros(tagger.moves.shape)
-    for _ in range(rounds):
-        order = rng.permutation(len(sentences))
-        for at in range(0, len(order), 2000):
-            batch = [sentences[i] for i in order[at:at + 2000]]
-            slots, starts, own = word_features(" ".join(s for s, _ in batch))
-            counts = np.array([word_count(s) for s, _ in batch])
-            truth = np.repeat([label for _, label in batch], counts)
-            first = np.zeros(len(starts), bool)
-            first[np.concatenate(([0], np.cumsum(counts)[:-1]))[::8]] = True
-            emitted = tagger.emissions(slots, starts, own)
-            share, ahead, back = forward_backward(emitted, tagger.moves, first)
-            miss = share.copy()
-            miss[np.arange(len(truth)), truth] -= 1
-            owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, slots.shape[1])))
-            where = np.concatenate([own, *slots[:, starts[0]:]])
-            who = np.concatenate([np.arange(len(own)), *[owner] * len(slots)])
-            slope = np.stack([np.bincount(where, miss[who, k], SLOTS + 1) for k in range(len(labels))], axis=1)
-            slope = slope / len(starts) + 1e-6 * tagger.weights
-            slope[SLOTS] = 0
-            seen += slope ** 2
-            tagger.weights -= (0.3 * slope / np.sqrt(seen + 1e-12)).astype(np.float32) * (slope != 0)
-            inside = np.flatnonzero(~first)
-            pair = ahead[inside - 1][:, :, None] * tagger.moves * back[inside][:, None, :]
-            pair = (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            np.add.at(pair, (truth[inside - 1], truth[inside]), -1)
-            pair /= max(1, len(inside))
-            seen_moves += pair ** 2
-            raw_moves -= 0.3 * pair / np.sqrt(seen_moves)
-            tagger.moves = np.exp(raw_moves - raw_moves.max())
-            tagger.moves /= tagger.moves.sum()
+    for _ in range(batches):
+        batch = [sentences[i] for i in rng.integers(len(sentences), size=1500)]
+        slots, starts, own = word_features(" ".join(s for s, _ in batch))
+        counts = np.array([word_count(s) for s, _ in batch])
+        truth = np.repeat([label for _, label in batch], counts)
+        first = np.zeros(len(starts), bool)
+        first[np.concatenate(([0], np.cumsum(counts)[:-1]))[::8]] = True
+        emitted = tagger.emissions(slots, starts, own)
+        share, ahead, back = forward_backward(emitted, tagger.moves, first)
+        miss = share.copy()
+        miss[np.arange(len(truth)), truth] -= 1
+        owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, slots.shape[1])))
+        where = np.concatenate([own, *slots[:, starts[0]:]])
+        who = np.concatenate([np.arange(len(own)), *[owner] * len(slots)])
+        slope = np.stack([np.bincount(where, miss[who, k], SLOTS + 1) for k in range(len(labels))], axis=1)
+        slope = slope / len(starts) + 1e-6 * tagger.weights
+        slope[SLOTS] = 0
+        seen += slope ** 2
+        tagger.weights -= (0.3 * slope / np.sqrt(seen + 1e-12)).astype(np.float32) * (slope != 0)
+        inside = np.flatnonzero(~first)
+        pair = ahead[inside - 1][:, :, None] * tagger.moves * back[inside][:, None, :]
+        pair = (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        np.add.at(pair, (truth[inside - 1], truth[inside]), -1)
+        pair /= max(1, len(inside))
+        seen_moves += pair ** 2
+        raw_moves -= 0.3 * pair / np.sqrt(seen_moves)
+        tagger.moves = np.exp(raw_moves - raw_moves.max())
+        tagger.moves /= tagger.moves.sum()
     return tagger
 
 
@@ -239,16 +237,17 @@ def learn(docs: DataFrame, key: str, text: str, lang: str, per_language: int = 2
     return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
-def label_languages(docs: DataFrame, key: str, text: str, lang: str, per_language: int = 200) -> DataFrame:
-    """``docs`` with a struct column ``language`` (``lang``, ``score``) predicted from the text alone.
+def label_languages(docs: DataFrame, key: str, text: str, lang: str, out: str = "language",
+                    per_language: int = 200) -> DataFrame:
+    """``docs`` with a struct column ``out`` (``lang``, ``score``) predicted from the text alone.
 
     A null text, one without letters, or any text when nothing is labelled, is
     ``und`` with score 0.  Rows may repeat; all their columns are kept.
     """
     tagger = learn(docs, key, text, lang, per_language)
     if tagger is None:
-        return docs.withColumn("language", F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
-    return docs.withColumn("language", predict(F.col(text), tagger))
+        return docs.withColumn(out, F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))
+    return docs.withColumn(out, predict(F.col(text), tagger))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
