@@ -24,7 +24,7 @@ from marketpulse.llm.components import components
 BITS = 64
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
-PROBE_COST = 4.0  # one probe row costs about as much as this many candidate checks
+PROBE_COST = 50.0  # a probe is a row to shuffle; it costs about as much as this many candidate checks
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
