@@ -122,7 +122,8 @@ def plan_parts(rows: int, both: np.ndarray, max_bits: int) -> list[tuple[list[in
     A threshold of -1 leaves a part out.  The expected candidates of a part
     follow from how often two random fingerprints agree on each of its bits.
     """
-    share = np.diag(both) / max(rows, 1)
+    rows = max(rows, 1)
+    share = np.diag(both) / rows
     agree = share ** 2 + (1 - share) ** 2
     best = (float("inf"), [])
     for parts in range(1, max_bits + 2):
