@@ -6,12 +6,22 @@ field checks stay plain column expressions with no Python in the loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_variant(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The JSON value of ``text``; NULL unless the whole text is one value.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array: anything left over breaks the array or adds an element.
+    An object may repeat a key; the last one counts.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def object_fields(variant: Column) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[\p{L}\p{N}']+"
+TOKEN_PATTERN = r"[\p{L}\p{Nd}']+"
 WORD_PATTERN = r"[\p{L}']+"
 # Zero-width split after a run of sentence punctuation followed by whitespace,
 # or a consuming split at a line feed.
@@ -28,8 +28,11 @@ WORD_SPLIT = r"(?<=[^\p{L}'])(?=[\p{L}'])|(?<=[\p{L}'])(?=[^\p{L}'])"
 
 
 def tokens(text: Column) -> Column:
-    """Lower-cased tokens of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), F.lit(0))
+    """Lower-cased tokens of a text, in order.
+
+    Tokens are cut first: lower-casing can turn a letter into a letter and a mark.
+    """
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)), F.lower)
 
 
 def sentence_pieces(text: Column) -> Column:

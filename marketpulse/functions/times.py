@@ -18,7 +18,7 @@ NSE_ZONE = "Asia/Kolkata"
 # Layout of a post's created_at once the three-letter weekday is cut off.
 POST_TIME_LAYOUT = "MMM dd HH:mm:ss Z yyyy"
 # Shape of the whole created_at value: weekday, month, day, time, offset, year.
-POST_TIME_SHAPE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+POST_TIME_SHAPE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 
 BAR_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 QUOTE_TIME_LAYOUT = "dd-MMM-yyyy HH:mm:ss"

@@ -124,22 +124,14 @@ def top_posts(posts: DataFrame, group: str = "keyword", k: int = 100) -> DataFra
     return ranked.select(group, F.col("rank").cast("int").alias("rank"), "id", "favorite_count")
 
 
-def backfill_posts(posts: DataFrame, before, n: int, oversample: int = 4) -> DataFrame:
+def backfill_posts(posts: DataFrame, before, n: int) -> DataFrame:
     """The ``n`` latest distinct (id, ts) created before ``before``, ranked 1..n.
 
-    An ordered limit of ``n * oversample`` raw rows keeps that many rows per
-    task and merges them once, with no shuffle of the lake.  The distinct
-    pairs of a sorted prefix are a prefix of the sorted distinct pairs, so
-    when that head already holds ``n`` distinct pairs it holds the answer;
-    only heavily repeated heads fall back to de-duplicating every pair.
+    Repeats are removed before and after the shuffle; the ordered limit then
+    keeps ``n`` rows per task and merges them once.
     """
     order = [F.col("ts").desc(), F.col("id").desc()]
-    cands = posts.where(F.col("ts") < F.lit(before)).select("id", "ts")
-    head = cands.orderBy(*order).limit(n * oversample).distinct()
-    if head.count() >= n:
-        top = head.orderBy(*order).limit(n)
-    else:
-        top = cands.distinct().orderBy(*order).limit(n)
+    top = posts.where(F.col("ts") < F.lit(before)).select("id", "ts").distinct().orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "ts")
 

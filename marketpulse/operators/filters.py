@@ -35,7 +35,7 @@ def track_condition(text: Column, phrases: Sequence[str]) -> Column:
     cond = F.lit(False)
     for phrase in phrases:
         cond = cond | has_all_terms(toks, phrase)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_track(posts: DataFrame, phrases: Sequence[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def filter_track(posts: DataFrame, phrases: Sequence[str]) -> DataFrame:
 
 
 def language_condition(lang: Column, langs: Iterable[str]) -> Column:
-    return F.coalesce(lang.isin(list(langs)), F.lit(False))
+    return lang.isin(list(langs))
 
 
 def filter_language(posts: DataFrame, langs: Iterable[str]) -> DataFrame:
@@ -51,7 +51,7 @@ def filter_language(posts: DataFrame, langs: Iterable[str]) -> DataFrame:
 
 
 def follow_condition(user_id: Column, user_ids: Iterable[int]) -> Column:
-    return F.coalesce(user_id.isin([int(u) for u in user_ids]), F.lit(False))
+    return user_id.isin([int(u) for u in user_ids])
 
 
 def filter_follow(posts: DataFrame, user_ids: Iterable[int] | DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def box_condition(lon: Column, lat: Column, boxes: Sequence[Box]) -> Column:
     for west, south, east, north in boxes:
         cond = cond | (lon.between(float(west), float(east))
                        & lat.between(float(south), float(north)))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filter_locations(posts: DataFrame, boxes: Sequence[Box]) -> DataFrame:
@@ -141,13 +141,21 @@ def search_condition(text: Column, lang: Column, ts: Column, favorite_count: Col
         cond = cond & (day < F.lit(until))
     if min_faves is not None:
         cond = cond & (favorite_count >= F.lit(int(min_faves)))
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def search_posts(posts: DataFrame, keyword: str, lang: str | None = None, since=None,
                  until=None, min_faves: int | None = None) -> DataFrame:
-    """Posts a keyword search would return: all terms, language, [since, until), favourites floor."""
+    """Posts a keyword search would return: all terms, language, [since, until), favourites floor.
+
+    Where the posts carry the lake folder of their creation day, the range prunes it.
+    """
     ts = post_time(F.col("created_at"))
+    if "day_key" in posts.columns:
+        if since is not None:
+            posts = posts.where(F.col("day_key") >= str(since).replace("-", ""))
+        if until is not None:
+            posts = posts.where(F.col("day_key") < str(until).replace("-", ""))
     return posts.where(search_condition(F.col("text"), F.col("lang"), ts, F.col("favorite_count"),
                                         keyword, lang, since, until, min_faves))
 

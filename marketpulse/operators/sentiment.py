@@ -51,19 +51,15 @@ def sentences_sql(text: str) -> str:
     return (
         f"filter(transform(split({text}, {sql_string(SENTENCE_SPLIT)}, -1), "
         f"p -> named_struct('sentence', regexp_replace(p, {sql_string(SENTENCE_TRIM)}, ''), "
-        f"'tokens', regexp_extract_all(lower(p), {sql_string(TOKEN_PATTERN)}, 0))), "
+        f"'tokens', transform(regexp_extract_all(p, {sql_string(TOKEN_PATTERN)}, 0), w -> lower(w)))), "
         "s -> size(s.tokens) > 0)")
 
 
 def sentence_tokens_sql(text: str) -> str:
-    """SQL: array of the token arrays of the kept sentences of ``text``.
-
-    Lower-casing the whole text first leaves sentence boundaries unchanged
-    and saves one pass per sentence.
-    """
+    """SQL: array of the token arrays of the kept sentences of ``text``."""
     return (
-        f"filter(transform(split(lower({text}), {sql_string(SENTENCE_SPLIT)}, -1), "
-        f"p -> regexp_extract_all(p, {sql_string(TOKEN_PATTERN)}, 0)), toks -> size(toks) > 0)")
+        f"filter(transform(split({text}, {sql_string(SENTENCE_SPLIT)}, -1), "
+        f"p -> transform(regexp_extract_all(p, {sql_string(TOKEN_PATTERN)}, 0), w -> lower(w))), toks -> size(toks) > 0)")
 
 
 def weight_sum_sql(toks: str, lexicon_sql: str) -> str:
