@@ -55,11 +55,11 @@ ARCHIVE_NAME = r"(?:^|/)(.+)-st-(\d{4}-\d{2}-\d{2})-ed-(\d{4}-\d{2}-\d{2})\.json
 
 
 def archive_groups(archived: DataFrame) -> DataFrame:
-    """Adds the archive's (keyword, since, until) parsed from its file name."""
+    """Adds what the file name says of the search: its keyword, blanks written as ``_``, and dates."""
     name = F.col("file_name")
     return archived.select(
         "*",
-        F.regexp_replace(F.regexp_extract(name, ARCHIVE_NAME, 1), "_", " ").alias("keyword"),
+        F.regexp_extract(name, ARCHIVE_NAME, 1).alias("keyword_in_name"),
         F.to_date(F.regexp_extract(name, ARCHIVE_NAME, 2)).alias("since"),
         F.to_date(F.regexp_extract(name, ARCHIVE_NAME, 3)).alias("until"))
 
@@ -82,7 +82,8 @@ def search_pages_to_archive(spark: SparkSession, root: str, out: str | None = No
                                F.lit("incoming").alias("source"))
     groups = load(spark, root, "search_pages").select(*group).distinct()
     archived = archive_groups(search_src.parse_post_archives(load(spark, root, "post_archives")))
-    archived = archived.join(groups, group, "left_semi")
+    named = groups.withColumn("keyword_in_name", F.translate("keyword", " ", "_"))
+    archived = archived.join(named, ["keyword_in_name", "since", "until"])
     stored = latest_by_key(archived, [*group, "id"], ["file_name"]).select(
         *group, "id", "favorite_count", "text", F.lit("stored").alias("source"))
     merged = merge_keep_incoming(stored, incoming, [*group, "id"])

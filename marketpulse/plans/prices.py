@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.functions.times import utc_date
 from marketpulse.operators import series
 from marketpulse.operators.filters import select_symbols
 from marketpulse.operators.merge import concat_frames, latest_by_key, merge_keep_existing
 from marketpulse.plans.common import load
-from marketpulse.session import fresh_dir
+from marketpulse.session import fresh_dir, path_exists
 from marketpulse.sinks import writers
 from marketpulse.sources import bars as bar_src
 from marketpulse.sources import quotes as quote_src
@@ -73,31 +74,69 @@ def concat_bar_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_bar_store(spark: SparkSession, root: str, store: str) -> str:
-    """Writes the legacy day files as a Parquet store partitioned by day and ticker."""
-    stored = scan_bar_store(spark, root).withColumn("seq", F.lit(None).cast("bigint"))
-    return writers.write_bars_by_day(stored, store)
+    """Writes the legacy day files as a Parquet store partitioned by day and ticker, once.
+
+    A store that is already there keeps its bars and is not imported again.
+    """
+    if not path_exists(spark, f"{store}/_SUCCESS"):
+        stored = scan_bar_store(spark, root).withColumn("seq", F.lit(None).cast("bigint"))
+        (writers.clustered(stored, ["day", "symbol"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("day", "symbol").parquet(store))
+    return store
 
 
 def apply_pulls(incoming: DataFrame, store: str, stage: str) -> None:
     """Adds pulled bars whose (symbol, ts) is not stored; rewrites only touched partitions.
 
     The pulled bars are written to a stage once (parsing JSON is the costly
-    part, and the stage cuts the lineage).  Only store partitions whose
-    (day, symbol) the pulls reach are read: the semi-join on partition
-    columns lets dynamic partition pruning skip every other folder.  The
-    merged partitions are staged too, then swapped in with a dynamic
-    partition overwrite, so a failure before the swap leaves the store intact.
+    part, and the stage cuts the lineage).  Only store folders between the
+    first and the last day of the pulls are read.  A swap that an earlier run did
+    not finish is finished first.
     """
     spark = incoming.sparkSession
+    writers.finish_swap(spark, store, ["day", "symbol"], writers.BAR_STORE_SCHEMA)
     incoming.write.mode("overwrite").parquet(f"{stage}/incoming")
     pulled = spark.read.schema(incoming.schema).parquet(f"{stage}/incoming")
     touched = pulled.select("day", "symbol").distinct()
-    stored = writers.read_bar_store(spark, store).join(touched, ["day", "symbol"], "left_semi")
+    days = pulled.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    stored = (writers.read_bar_store(spark, store).where(F.col("day").between(days["first"], days["last"]))
+              .join(touched, ["day", "symbol"], "left_semi"))
     new = pulled.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
     grown = new.select("day", "symbol").distinct()
     merged = stored.join(grown, ["day", "symbol"], "left_semi").unionByName(new)
-    merged.write.mode("overwrite").parquet(f"{stage}/merged")
-    writers.write_bars_by_day(writers.read_bar_store(spark, f"{stage}/merged"), store)
+    writers.swap_in(merged, store, ["day", "symbol"])
+
+
+def daily_candles(spark: SparkSession, root: str) -> DataFrame:
+    """One candle per ticker and exchange-local day of the merged bars.
+
+    Opening and closing prices are the first and last known ones of the day; the
+    volume-weighted price counts bars with a price and a volume.
+    """
+    priced = F.when(F.col("close").isNotNull(), F.col("volume"))
+    return merged_bars(spark, root).groupBy("symbol", "day").agg(
+        F.min_by("open", F.when(F.col("open").isNotNull(), F.col("ts"))).alias("open"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("ts"))).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.try_divide(F.sum(F.col("close").cast("double") * F.col("volume")), F.sum(priced)).alias("vwap"),
+        F.count("*").alias("minutes"))
+
+
+def resume_bar_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Continues a bar store run by run, one run for the pulls of each UTC day they were fetched on.
+
+    Each run merges only its own pulls into what earlier runs left; stored bars
+    are never replaced, and a repeated run changes no file.
+    """
+    run = fresh_dir(spark, "resume_bar_store")
+    store = store or f"{run}/store"
+    fetched = utc_date(F.col("fetched_at"))
+    pulls = load(spark, root, "intraday_responses")
+    for n, (day,) in enumerate(pulls.select(fetched.alias("day")).distinct().orderBy("day").collect()):
+        bars = latest_by_key(bar_src.parse_intraday_bars(pulls.where(fetched == day)), ["symbol", "ts"], ["seq"])
+        apply_pulls(bars.select(*BAR_COLUMNS, "seq"), store, f"{run}/stage-{n}")
+    return writers.read_bar_store(spark, store).select(*BAR_COLUMNS, "seq")
 
 
 def intraday_pulls_to_bar_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -53,7 +53,8 @@ def write_series(series: DataFrame, root: str, mode: str = "overwrite",
     appends.
     """
     (clustered(series, ["entity", "day"])
-     .write.mode(mode).option("timeZone", "UTC").partitionBy("entity", "day").format(fmt)
+     .write.mode(mode).option("partitionOverwriteMode", "static").option("timeZone", "UTC")
+     .partitionBy("entity", "day").format(fmt)
      .save(root))
     return root
 
@@ -72,13 +73,36 @@ def overwrite_partitions(df: DataFrame, root: str, partition_cols: Sequence[str]
     return root
 
 
+def swap_in(merged: DataFrame, root: str, partition_cols: Sequence[str]) -> None:
+    """Replaces the partitions that ``merged`` holds, in a way that a later run can finish.
+
+    The rows are staged below ``root`` first.  A swap deletes partitions before it
+    writes them again, so until it ends, the stage is the only whole copy.
+    """
+    merged.write.mode("overwrite").parquet(f"{root}/_merge")
+    finish_swap(merged.sparkSession, root, partition_cols, merged.schema)
+
+
+def finish_swap(spark: SparkSession, root: str, partition_cols: Sequence[str], schema) -> None:
+    """Carries out a staged swap that was interrupted; call it before reading the stored table.
+
+    A stage counts once it is complete and is emptied once it is in place.
+    """
+    stage = f"{root}/_merge"
+    if path_exists(spark, f"{stage}/_SUCCESS"):
+        staged = spark.read.schema(schema).parquet(stage)
+        if not staged.isEmpty():
+            overwrite_partitions(staged, root, partition_cols)
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(stage)
+
+
 def write_bars_by_day(bars: DataFrame, root: str) -> str:
     """Bar store partitioned by day and ticker; untouched days keep their files."""
     return overwrite_partitions(bars, root, ["day", "symbol"])
 
 
 def read_bar_store(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(BAR_STORE_SCHEMA).parquet(root)
+    return read_output(spark, root, BAR_STORE_SCHEMA)
 
 
 def export_bars_csv(bars: DataFrame, root: str, partitions: int | None = None) -> str:
@@ -90,7 +114,7 @@ def export_bars_csv(bars: DataFrame, root: str, partitions: int | None = None) -
     """
     n = partitions or bars.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = bars.repartitionByRange(int(n), "symbol", "ts").sortWithinPartitions("symbol", "ts")
-    (ordered.write.mode("overwrite").partitionBy("symbol")
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("symbol")
      .option("header", True).option("timeZone", "UTC")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss'Z'").csv(root))
     return root

@@ -17,13 +17,16 @@ POST_JSON_SCHEMA = (
 POST_VIEW = ["id", "ts", "text", "lang", "favorite_count", "user_id"]
 
 
-def scan_posts(spark: SparkSession, root: str, schema: str = POST_JSON_SCHEMA) -> DataFrame:
-    """Read a lake of JSON-lines posts filed under ``day_key=yyyyMMdd/`` folders.
+def scan_posts(spark: SparkSession, root: str, schema: str = POST_JSON_SCHEMA,
+               line_end: str = "\n") -> DataFrame:
+    """Read a lake of JSON posts, one to a line, filed under ``day_key=yyyyMMdd/`` folders.
+
+    A lake written by the post stream ends its lines with ``streaming.jobs.MESSAGE_END``.
 
     Reading the root (not a glob) keeps ``day_key`` as a partition column, so a
     filter on it prunes whole folders.
     """
-    return spark.read.schema(schema + ", day_key string").json(root)
+    return spark.read.schema(schema + ", day_key string").option("lineSep", line_end).json(root)
 
 
 def with_post_time(posts: DataFrame) -> DataFrame:

@@ -20,12 +20,13 @@ from marketpulse.operators.entities import named_entities, names_any
 from marketpulse.operators.filters import subscription_condition
 from marketpulse.operators.merge import latest_by_key
 from marketpulse.operators.sentiment import score_sql
-from marketpulse.session import path_exists
-from marketpulse.sinks.writers import clustered, read_output
+from marketpulse.sinks.writers import finish_swap, read_output, swap_in
 from marketpulse.sources.quotes import parse_quote_pages
 from marketpulse.sources.stream import keep_statuses
 
 LAKE_FILE_ROWS = 10_000
+# Ends a message in the lake: a control character that JSON text cannot hold, unlike a line end.
+MESSAGE_END = "\x1e"
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -52,14 +53,14 @@ def stream_posts_to_lake(messages: DataFrame, root: str, checkpoint: str,
     posts = post_messages(messages).select(
         "body", utc_day_key(F.col("event_ts")).alias("day_key"))
     writer = (posts.writeStream.format("text").outputMode("append")
-              .partitionBy("day_key").option("maxRecordsPerFile", max_rows_per_file)
+              .partitionBy("day_key").option("lineSep", MESSAGE_END).option("maxRecordsPerFile", max_rows_per_file)
               .option("checkpointLocation", checkpoint).option("path", root))
     return _start(writer, trigger)
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
     """body, event_ts and day_key of a post lake written by :func:`stream_posts_to_lake`."""
-    lake = spark.read.schema("value string, day_key string").text(root)
+    lake = spark.read.schema("value string, day_key string").option("lineSep", MESSAGE_END).text(root)
     created = F.get_json_object("value", "$.created_at")
     return lake.select(F.col("value").alias("body"), post_time(created).alias("event_ts"),
                        "day_key")
@@ -132,26 +133,25 @@ def upsert_batch(batch: DataFrame, root: str, keys: Sequence[str], order: Sequen
                  partition_cols: Sequence[str], batch_id: int) -> None:
     """Merges one batch into a stored table: per key the greatest ``order`` wins.
 
-    Only partitions the batch touches are read and rewritten.  The merged rows
-    are staged first, so an interrupted overwrite can be redone from the stage,
-    and merging the same batch twice gives the same table.
+    Only partitions the batch touches are rewritten.  A key stays in the partition
+    that holds it, even if the partition columns of a later row differ, so it is
+    stored once.  A swap that an earlier run did not finish is finished first, and
+    merging the same batch twice gives the same table.
     """
     spark = batch.sparkSession
     keys, partition_cols = list(keys), list(partition_cols)
     incoming = latest_by_key(batch, keys, order)
-    if path_exists(spark, root):
-        stored = spark.read.schema(incoming.schema).parquet(root)
-        touched = incoming.select(*partition_cols).distinct()
-        same_partition = [stored[c].eqNullSafe(touched[c]) for c in partition_cols]
-        stored = stored.join(touched, same_partition, "left_semi")
-        merged = latest_by_key(stored.unionByName(incoming), keys, order)
-    else:
-        merged = incoming
-    stage = f"{root}/_staging/batch_id={batch_id}"
-    merged.write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(incoming.schema).parquet(stage)
-    (clustered(staged, partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(root))
+    schema, columns = incoming.schema, incoming.columns
+    finish_swap(spark, root, partition_cols, schema)
+    stored = read_output(spark, root, schema)
+    homes = stored.select(*keys, F.struct(*partition_cols).alias("home"))
+    incoming = incoming.join(homes, keys, "left")
+    for c in partition_cols:
+        incoming = incoming.withColumn(c, F.when(F.col("home").isNotNull(), F.col(f"home.{c}")).otherwise(F.col(c)))
+    incoming = incoming.select(columns)
+    touched = incoming.select(*partition_cols).distinct()
+    stored = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_cols], "left_semi")
+    swap_in(latest_by_key(stored.select(columns).unionByName(incoming), keys, order), root, partition_cols)
 
 
 def stream_upsert(stream: DataFrame, root: str, checkpoint: str, keys: Sequence[str],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marketpulse.plans import collection, prices, streams
 from marketpulse.sources.bars import read_bar_day_files, scan_bar_store
 from marketpulse.sources.posts import scan_posts
+from marketpulse.streaming.jobs import MESSAGE_END
 from marketpulse.sources.search import parse_post_archives, read_archive_files
 
 
@@ -40,7 +41,7 @@ def test_day_files_read_like_the_table(spark, roots, tmp_path):
 def test_streamed_lake_reads_as_posts(spark, roots, tmp_path):
     root = roots["sf0.01"]
     lake = streams.stream_posts_to_lake(spark, root, str(tmp_path / "run"))
-    posts = scan_posts(spark, str(tmp_path / "run" / "lake"))
+    posts = scan_posts(spark, str(tmp_path / "run" / "lake"), line_end=MESSAGE_END)
     assert posts.count() == lake.count()
     by_day = posts.groupBy("day_key").count().orderBy("day_key").collect()
     assert by_day == lake.groupBy("day_key").count().orderBy("day_key").collect()
