@@ -23,7 +23,7 @@ def test_store_jobs_keep_what_earlier_runs_stored(spark, roots, tmp_path):
     store = str(tmp_path / "store")
     first = prices.intraday_pulls_to_bar_store(spark, roots["sf0.001"], store).count()
     extra = (writers.read_bar_store(spark, store).limit(1)
-             .withColumn("ts", F.col("ts") + F.expr("interval 7 seconds")).localCheckpoint())
+             .withColumn("ts", F.col("ts") + F.expr("interval 7 seconds")).checkpoint())
     prices.apply_pulls(extra.select(*prices.BAR_COLUMNS, "seq"), store, str(tmp_path / "stage"))
     before = stamps(store)
     assert prices.intraday_pulls_to_bar_store(spark, roots["sf0.001"], store).count() == first + 1
@@ -41,7 +41,7 @@ def test_interrupted_swap_is_finished(spark, tmp_path):
 
     upsert([(1, 1, "a"), (2, 2, "a"), (3, 3, "b")])
     # As if a swap had stopped after it deleted day=a: the complete stage is the only copy.
-    spark.read.schema(schema).parquet(table).localCheckpoint().write.mode("overwrite").parquet(f"{table}/_merge")
+    spark.read.schema(schema).parquet(table).checkpoint().write.mode("overwrite").parquet(f"{table}/_merge")
     (tmp_path / "posts" / "day=a").rename(tmp_path / "lost")
     upsert([(3, 4, "b")])
     assert stored() == [(1, 1), (2, 2), (3, 4)]
