@@ -1,9 +1,9 @@
 """Watch-list entities and the posts that name them.
 
-The watch list is a small, fixed table.  Its patterns are read to the Spark
-driver once (with a hard size limit) and compiled into one column expression,
-so tagging is a map-side projection: no join, no shuffle, and each regular
-expression is compiled once per task.
+The watch list is a table that people maintain.  Its patterns are read to the
+Spark driver once and compiled into one column expression, so tagging is a
+map-side projection: no join, no shuffle, and each regular expression is
+compiled once per task.
 """
 
 from __future__ import annotations
@@ -13,16 +13,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A watch list larger than this is not a small dimension table any more.
-MAX_ENTITIES = 5000
+from marketpulse.functions.text import sql_string
 
 
-def watch_list(entities: DataFrame, max_entities: int = MAX_ENTITIES) -> list[tuple[str, str]]:
+def watch_list(entities: DataFrame) -> list[tuple[str, str]]:
     """(entity, pattern) pairs of the watch list, sorted by entity."""
-    rows = (entities.select("entity", "pattern").where(F.col("pattern").isNotNull())
-            .distinct().limit(max_entities + 1).collect())
-    if len(rows) > max_entities:
-        raise ValueError(f"watch list has more than {max_entities} entities")
+    rows = entities.select("entity", "pattern").dropna().distinct().collect()
     return sorted((r["entity"], r["pattern"]) for r in rows)
 
 
@@ -31,34 +27,31 @@ def watch_list(entities: DataFrame, max_entities: int = MAX_ENTITIES) -> list[tu
 LITERAL_PATTERN = re.compile(r"[0-9A-Za-z _\-]+")
 
 
-def pattern_condition(lowered: Column, pattern: str) -> Column:
-    """lowered text contains a match of ``pattern``; a plain substring test when literal."""
-    if LITERAL_PATTERN.fullmatch(pattern):
-        return lowered.contains(pattern)
-    return lowered.rlike(pattern)
+def pattern_sql(text_col: str, pattern: str) -> str:
+    """SQL: the lower-cased text contains a match of ``pattern``; a substring test when literal."""
+    test = "contains" if LITERAL_PATTERN.fullmatch(pattern) else "rlike"
+    return f"{test}(lower(`{text_col}`), {sql_string(pattern)})"
 
 
-def named_entities(text: Column, pairs: list[tuple[str, str]]) -> Column:
+def named_entities(text_col: str, pairs: list[tuple[str, str]]) -> Column:
     """Array of the entities whose pattern matches lower(text); empty for NULL text."""
-    lowered = F.lower(text)
-    hits = [F.when(pattern_condition(lowered, pattern), F.lit(entity)) for entity, pattern in pairs]
-    if not hits:
+    if not pairs:
         return F.array().cast("array<string>")
-    return F.array_distinct(F.filter(F.array(*hits), lambda e: e.isNotNull()))
+    hits = ", ".join(f"if({pattern_sql(text_col, pattern)}, {sql_string(entity)}, null)" for entity, pattern in pairs)
+    return F.expr(f"array_distinct(array_compact(array({hits})))")
 
 
-def names_any(text: Column, pairs: list[tuple[str, str]]) -> Column:
+def names_any(text_col: str, pairs: list[tuple[str, str]]) -> Column:
     """True when lower(text) matches some entity pattern."""
-    lowered = F.lower(text)
-    cond = F.lit(False)
-    for _, pattern in pairs:
-        cond = cond | pattern_condition(lowered, pattern)
-    return F.coalesce(cond, F.lit(False))
+    if not pairs:
+        return F.lit(False)
+    # The SQL parser makes a balanced tree of a long chain of ORs.
+    return F.expr("coalesce(" + " OR ".join(pattern_sql(text_col, pattern) for _, pattern in pairs) + ", false)")
 
 
 def with_entities(posts: DataFrame, entities: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``entities``: every watch-list company the post's text names (each once)."""
-    return posts.withColumn("entities", named_entities(F.col(text_col), watch_list(entities)))
+    return posts.withColumn("entities", named_entities(text_col, watch_list(entities)))
 
 
 def tag_entities(posts: DataFrame, entities: DataFrame) -> DataFrame:

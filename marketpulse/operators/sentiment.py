@@ -6,11 +6,9 @@ sentence's class is ``2 + clamp(sum of token weights, -2, 2)`` (five classes,
 ``no`` or ``never``.  Sentences weigh equally; a text without sentences
 scores NULL.
 
-The scorer is one SQL expression over a lexicon map, evaluated per row inside
-the JVM.  The same text backs the DataFrame operators and the session SQL
-function ``Sentiment(text)``, so both give identical scores.  For lexicons too
-large to inline, :func:`score_texts_by_join` computes the same scores with a
-hash join against the lexicon table.
+The scorer is one SQL expression over a hash table of the lexicon, evaluated per
+row inside the JVM.  The same text backs the DataFrame operators and the session
+SQL function ``Sentiment(text)``, so both give identical scores.
 """
 
 from __future__ import annotations
@@ -21,29 +19,30 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.functions.text import SENTENCE_SPLIT, SENTENCE_TRIM, TOKEN_PATTERN
+from marketpulse.functions.text import SENTENCE_SPLIT, SENTENCE_TRIM, TOKEN_PATTERN, sql_string
 
 # Words that flip the sign of the next token's weight.
 NEGATORS = ["not", "no", "never"]
-# Lexicons up to this size are inlined into the scoring expression.
-MAX_INLINE_LEXICON = 2000
+# Words per bucket of the lexicon's hash table.
+BUCKET_WORDS = 4
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def word_weight_sql(lexicon: DataFrame) -> str:
+    """SQL: the weight of the token ``w``, NULL if the lexicon has none.
 
-
-def lexicon_literal(lexicon: DataFrame, max_words: int = MAX_INLINE_LEXICON) -> str:
-    """The lexicon as a SQL ``map(word, weight, ...)`` literal (size-checked)."""
-    rows = (lexicon.where(F.col("word").isNotNull() & F.col("weight").isNotNull())
-            .select("word", "weight").limit(max_words + 1).collect())
-    if len(rows) > max_words:
-        raise ValueError(f"lexicon has more than {max_words} words; use score_texts_by_join")
-    if not rows:
-        return "cast(map() as map<string,int>)"
-    pairs = sorted({(r["word"].lower(), int(r["weight"])) for r in rows})
-    return "map(" + ", ".join(f"{sql_string(w)}, {wt}" for w, wt in pairs) + ")"
+    The lexicon becomes a constant hash table, an array of small maps, so a look-up
+    costs the same for any number of words.  Entries that are no single token match
+    nothing and are left out; of a repeated word the largest weight counts.
+    """
+    word = F.lower("word")
+    rows = (lexicon.where(F.col("weight").isNotNull() & F.col("word").rlike(f"^{TOKEN_PATTERN}$"))
+            .groupBy(word.alias("word")).agg(F.max("weight").alias("weight"))
+            .select("word", "weight", F.hash("word").alias("hash")).orderBy("word").collect())
+    buckets = [[] for _ in range(len(rows) // BUCKET_WORDS + 1)]
+    for r in rows:
+        buckets[r["hash"] % len(buckets)].append(f"{r['word']}:{r['weight']}")
+    table = ", ".join(f"str_to_map({sql_string(','.join(b))}, ',', ':')" for b in buckets)
+    return f"cast(try_element_at(array({table})[pmod(hash(w), {len(buckets)})], w) as int)"
 
 
 def sentences_sql(text: str) -> str:
@@ -62,24 +61,24 @@ def sentence_tokens_sql(text: str) -> str:
         f"p -> transform(regexp_extract_all(p, {sql_string(TOKEN_PATTERN)}, 0), w -> lower(w))), toks -> size(toks) > 0)")
 
 
-def weight_sum_sql(toks: str, lexicon_sql: str) -> str:
+def weight_sum_sql(toks: str, weight_sql: str) -> str:
     """SQL: sum of token weights of a token array, with negation."""
     negators = ", ".join(sql_string(n) for n in NEGATORS)
     return (
-        f"aggregate(transform({toks}, (w, i) -> coalesce(try_element_at({lexicon_sql}, w), 0) * "
+        f"aggregate(transform({toks}, (w, i) -> coalesce({weight_sql}, 0) * "
         f"CASE WHEN i = 0 THEN 1 WHEN {toks}[i - 1] IN ({negators}) THEN -1 ELSE 1 END), "
         "0, (acc, x) -> acc + x)")
 
 
-def class_sql(toks: str, lexicon_sql: str) -> str:
+def class_sql(toks: str, weight_sql: str) -> str:
     """SQL: sentence class 0..4 of a token array."""
-    return f"(2 + least(2, greatest(-2, {weight_sum_sql(toks, lexicon_sql)})))"
+    return f"(2 + least(2, greatest(-2, {weight_sum_sql(toks, weight_sql)})))"
 
 
-def score_sql(text: str, lexicon_sql: str) -> str:
+def score_sql(text: str, weight_sql: str) -> str:
     """SQL: mean of (class - 2) over the kept sentences of ``text``; NULL if none."""
     return (
-        f"aggregate(transform({sentence_tokens_sql(text)}, toks -> {class_sql('toks', lexicon_sql)} - 2), "
+        f"aggregate(transform({sentence_tokens_sql(text)}, toks -> {class_sql('toks', weight_sql)} - 2), "
         "named_struct('total', 0, 'n', 0), "
         "(acc, c) -> named_struct('total', acc.total + c, 'n', acc.n + 1), "
         "acc -> try_divide(cast(acc.total as double), acc.n))")
@@ -89,8 +88,8 @@ def _quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def score_column(text_col: str, lexicon_sql: str) -> Column:
-    return F.expr(score_sql(_quoted(text_col), lexicon_sql))
+def score_column(text_col: str, weight_sql: str) -> Column:
+    return F.expr(score_sql(_quoted(text_col), weight_sql))
 
 
 def split_sentences(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -103,34 +102,20 @@ def split_sentences(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def classify_sentences_lexicon(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Adds ``sentence_class`` (0..4) to rows with a ``tokens`` column."""
-    lex = lexicon_literal(lexicon)
-    return sentences.withColumn("sentence_class", F.expr(class_sql("tokens", lex)).cast("int"))
-
-
-def lexicon_fits_inline(lexicon: DataFrame, max_words: int = MAX_INLINE_LEXICON) -> bool:
-    return lexicon.limit(max_words + 1).count() <= max_words
+    weight = word_weight_sql(lexicon)
+    return sentences.withColumn("sentence_class", F.expr(class_sql("tokens", weight)).cast("int"))
 
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
                 out_col: str = "score") -> DataFrame:
-    """Adds the sentence-mean score of ``text_col`` (a double in [-2, 2] or NULL).
-
-    A lexicon of checked small size is inlined and scored per row with no
-    shuffle; a larger one is joined as a table against the distinct texts,
-    whose scores are then joined back.
-    """
-    if lexicon_fits_inline(lexicon):
-        return texts.withColumn(out_col, score_column(text_col, lexicon_literal(lexicon)))
-    scores = score_texts_by_join(texts.select(text_col), lexicon, text_col)
-    scores = scores.select(F.col("text").alias("__text"), F.col("score").alias(out_col))
-    joined = texts.join(scores, texts[text_col].eqNullSafe(scores["__text"]), "left")
-    return joined.drop("__text")
+    """Adds the sentence-mean score of ``text_col`` (a double in [-2, 2] or NULL), with no shuffle."""
+    return texts.withColumn(out_col, score_column(text_col, word_weight_sql(lexicon)))
 
 
 def score_texts_by_join(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """Distinct texts and their scores, via an equi-join of tokens with the lexicon.
 
-    Same result as :func:`score_texts`; used for lexicons too large to inline.
+    Same result as :func:`score_texts`, for generated lexicons that outgrow a task's memory.
     """
     distinct = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
     sents = split_sentences(distinct)
@@ -154,7 +139,7 @@ def register_sentiment(spark: SparkSession, lexicon: DataFrame, name: str = "Sen
     The function scores the text it is given (no spelling correction) and is a
     plain SQL expression, so it runs inside the JVM like any built-in.
     """
-    body = score_sql("t", lexicon_literal(lexicon))
+    body = score_sql("t", word_weight_sql(lexicon))
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(t STRING) RETURNS DOUBLE RETURN {body}")
     return name
 

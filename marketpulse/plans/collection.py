@@ -36,9 +36,7 @@ def parse_post_archives(spark: SparkSession, root: str) -> DataFrame:
 def page_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts of usable pages with their page's keyword, date range and fetch time."""
     pages = load(spark, root, "search_pages")
-    posts = search_src.unnest_search_pages(pages)
-    meta = pages.select("page_id", "keyword", "since", "until", "fetched_at")
-    return posts.join(meta, "page_id")
+    return search_src.unnest_search_pages(pages, keep=["keyword", "since", "until", "fetched_at"])
 
 
 def merge_posts_keep_incoming(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,8 @@ def naming_rows(spark: SparkSession, root: str, keep_null_ts: bool = False) -> D
     rows = rows.where(F.col("text").isNotNull())
     if not keep_null_ts:
         rows = rows.where(F.col("ts").isNotNull())
-    rows = rows.where(names_any(F.col("text"), pairs))
-    rows = rows.withColumn("entities", named_entities(F.col("text"), pairs))
+    rows = rows.where(names_any("text", pairs))
+    rows = rows.withColumn("entities", named_entities("text", pairs))
     return rows.withColumn("minute", F.date_trunc("minute", "ts")).withColumn("day", utc_date(F.col("ts")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.times import post_time, utc_date
 from marketpulse.operators.entities import watch_list
-from marketpulse.operators.sentiment import lexicon_literal
+from marketpulse.operators.sentiment import word_weight_sql
 from marketpulse.plans.common import load
 from marketpulse.plans.posts import BOXES, FOLLOWED_USERS, TRACK_PHRASES
 from marketpulse.plans.prices import QUOTE_COLUMNS, stored_quotes_upsert
@@ -101,9 +101,9 @@ def stream_minute_sentiment(spark: SparkSession, root: str, out: str | None = No
     """The per-company minute series computed continuously from the raw post stream."""
     run = out or fresh_dir(spark, "stream_minute_sentiment")
     pairs = watch_list(load(spark, root, "entities"))
-    lexicon_sql = lexicon_literal(load(spark, root, "lexicon"))
+    weight_sql = word_weight_sql(load(spark, root, "lexicon"))
     stream = stream_table(spark, root, "stream_messages")
-    _run(jobs.stream_minute_sentiment(stream, pairs, lexicon_sql, f"{run}/updates",
+    _run(jobs.stream_minute_sentiment(stream, pairs, weight_sql, f"{run}/updates",
                                       f"{run}/checkpoint"))
     latest = jobs.read_latest_emissions(
         spark, f"{run}/updates", ["entity", "minute"],

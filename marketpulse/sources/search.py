@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,14 @@ def flag_bad_search_pages(pages: DataFrame) -> DataFrame:
                          .alias("error"))
 
 
-def unnest_search_pages(pages: DataFrame) -> DataFrame:
-    """One row per page and element of ``statuses``, with its 0-based position."""
-    parsed = pages.select("page_id", "search_id", "request_no",
+def unnest_search_pages(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per page and element of ``statuses``, with its 0-based position.
+
+    ``keep`` names further page columns to carry along.
+    """
+    parsed = pages.select("page_id", "search_id", "request_no", *keep,
                           statuses_array(parse_variant(F.col("payload"))).alias("statuses"))
-    exploded = parsed.select("page_id", "search_id", "request_no",
+    exploded = parsed.select("page_id", "search_id", "request_no", *keep,
                              F.posexplode("statuses").alias("position", "post"))
     post = F.col("post")
     return exploded.select(
@@ -44,6 +49,7 @@ def unnest_search_pages(pages: DataFrame) -> DataFrame:
         F.try_variant_get(post, "$.lang", "string").alias("lang"),
         F.try_variant_get(post, "$.user.id", "bigint").alias("user_id"),
         F.try_variant_get(post, "$.user.followers_count", "bigint").alias("followers"),
+        *keep,
     )
 
 

@@ -164,7 +164,7 @@ def stream_upsert(stream: DataFrame, root: str, checkpoint: str, keys: Sequence[
     return _start(writer, trigger)
 
 
-def stream_minute_sentiment(messages: DataFrame, pairs: list[tuple[str, str]], lexicon_sql: str,
+def stream_minute_sentiment(messages: DataFrame, pairs: list[tuple[str, str]], weight_sql: str,
                             root: str, checkpoint: str, lateness: str = "3 days",
                             trigger: dict | None = None) -> StreamingQuery:
     """Per-entity one-minute tumbling windows of mean follower-scaled sentiment.
@@ -179,9 +179,9 @@ def stream_minute_sentiment(messages: DataFrame, pairs: list[tuple[str, str]], l
     scored = (posts.select(F.col("event_ts").alias("ts"), text.alias("text"),
                            followers.alias("followers"))
               .where(F.col("text").isNotNull())
-              .where(names_any(F.col("text"), pairs))
-              .withColumn("entities", named_entities(F.col("text"), pairs))
-              .withColumn("score", F.expr(score_sql("text", lexicon_sql)))
+              .where(names_any("text", pairs))
+              .withColumn("entities", named_entities("text", pairs))
+              .withColumn("score", F.expr(score_sql("text", weight_sql)))
               .select("ts", F.explode("entities").alias("entity"),
                       (F.col("followers") * F.col("score")).alias("net")))
     windows = (scored.withWatermark("ts", lateness)

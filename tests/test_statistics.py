@@ -104,20 +104,37 @@ def test_sql_functions(spark, root):
     assert spark.sql("SELECT LenSentiment('abc') AS v").first()["v"] == 2.0
 
 
-def test_large_lexicon_scores_like_inline(spark, root, monkeypatch):
+def test_join_scores_like_the_expression(spark, root):
     from marketpulse.operators import sentiment as scorer
-    texts = spark.read.parquet(f"{root}/tweets.parquet").select("text").limit(500)
+    texts = spark.read.parquet(f"{root}/tweets.parquet").select("text").where("text is not null").distinct()
     lexicon = spark.read.parquet(f"{root}/lexicon.parquet")
     inline = {r["text"]: r["score"] for r in scorer.score_texts(texts, lexicon).collect()}
-    monkeypatch.setattr(scorer, "MAX_INLINE_LEXICON", 5)
-    monkeypatch.setattr(scorer.lexicon_fits_inline, "__defaults__", (5,))
-    joined = scorer.score_texts(texts, lexicon).collect()
-    assert len(joined) == 500
+    joined = scorer.score_texts_by_join(texts, lexicon).collect()
+    assert len(joined) == len(inline) > 500
     for r in joined:
         want = inline[r["text"]]
         assert (want is None and r["score"] is None) or r["score"] == pytest.approx(want)
 
 
+def test_long_lexicon_and_watch_list(spark):
+    from marketpulse.operators import entities, sentiment as scorer
+    # Words and companies made up for the test.
+    weights = {f"word{i}": i % 5 - 2 for i in range(3000)}
+    lexicon = spark.createDataFrame([*weights.items(), ("two words", 2), (None, 1), ("it's", 1)], "word string, weight int")
+    texts = spark.createDataFrame([(w,) for w in weights] + [("IT'S",)], "text string")
+    want = weights | {"IT'S": 1}
+    assert {r["text"]: r["score"] for r in scorer.score_texts(texts, lexicon).collect()} == want
+    scorer.register_sentiment(spark, lexicon, "LongSentiment")
+    assert {r["text"]: r["s"] for r in texts.selectExpr("text", "LongSentiment(text) AS s").collect()} == want
+    watched = spark.createDataFrame([(f"firm {i}", f"firm{i}x") for i in range(5999)] + [("o'dd", "o'dd\\b")],
+                                    "entity string, pattern string")
+    posts = spark.createDataFrame([(1, "FIRM5998X and firm7x"), (2, "O'Dd!"), (3, "firm"), (4, None)], "id bigint, text string")
+    assert {tuple(r) for r in entities.tag_entities(posts, watched).collect()} == {
+        (1, "firm 5998"), (1, "firm 7"), (2, "o'dd")}
+    naming = posts.where(entities.names_any("text", entities.watch_list(watched)))
+    assert {r["id"] for r in naming.collect()} == {1, 2}
+
+
 def test_author_influence_against_pandas(spark, root):
     rows = sentiment.per_entity(sentiment.scored_naming_rows(spark, root)) \
         .select("entity", "day", "user_id", "followers", "score").toPandas()
