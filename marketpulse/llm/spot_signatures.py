@@ -8,10 +8,12 @@ describes the running text of a document.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpulse.llm.common import read_table
+from marketpulse.llm.common import read_table, staged
 
 # Common words of English, German, French and Spanish that serve as anchors.
 ANCHORS = [
@@ -59,7 +61,7 @@ def likeness(a: str, b: str, least: float = 0.0) -> Column:
     """
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     shared = F.size(F.array_intersect(a, b))
-    return (F.when(large == 0, 1.0).when((small == 0) | (small < large * F.lit(least)), 0.0)
+    return (F.when(large == 0, 1.0).when((small == 0) | (small / large < least), 0.0)
             .otherwise(shared / (small + large - shared)))
 
 
@@ -68,6 +70,45 @@ def fingerprint(signatures: str) -> Column:
     return F.array_join(F.col(signatures).cast("array<string>"), " ")
 
 
+def signature_sets(docs: DataFrame, key: str, text: str, least: float, chain: int) -> DataFrame:
+    """One row for each signature set that is not empty: its smallest ``key``, number of ``copies`` and length ``band``.
+
+    Bands widen with the length, so that sets of likeness ``least`` or more are in the same or in neighbouring ones.
+    """
+    rows = with_signatures(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", "signatures", chain)
+    sets = staged(rows.groupBy("signatures").agg(F.min("key").alias("key"), F.count("*").alias("copies")), "signature-sets")
+    band = F.floor(F.log(F.size("signatures")) / -math.log(least) + 1e-9)
+    # Filtered once stored: a filter pushed below would cut the signatures anew for every word.
+    return (sets.where(F.size("signatures") > 0)
+            .select("*", F.md5(fingerprint("signatures")).alias("id"), band.alias("band")))
+
+
+def find_similar(queries: DataFrame, docs: DataFrame, key: str, text: str, least: float = 0.8,
+                 chain: int = 3) -> DataFrame:
+    """All texts of ``docs`` whose signature sets have a Jaccard similarity of ``least`` (below 1) or more to a query's.
+
+    A set that alike holds all but a few of the query's signatures, hence one of
+    its rarest few; only these are looked up, in the query's length band and its
+    neighbours.  Texts with equal sets are compared once: returns ``key`` and
+    ``match`` (the smallest keys of both sides), ``copies`` (texts of ``docs`` that
+    share the matching set) and ``likeness``.  Texts without words match nothing.
+    """
+    asked, known = (signature_sets(df, key, text, least, chain) for df in (queries, docs))
+    terms = known.select("id", "band", F.explode("signatures").alias("signature"))
+    wanted = asked.select(F.col("id").alias("query"), "band", F.size("signatures").alias("n"),
+                          F.explode("signatures").alias("signature"))
+    held = terms.join(wanted.select("signature").distinct(), "signature", "left_semi").groupBy("signature").count()
+    rarest = Window.partitionBy("query").orderBy(F.coalesce("count", F.lit(0)), "signature")
+    probes = (wanted.join(held, "signature", "left").withColumn("place", F.row_number().over(rarest))
+              .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * least - 1e-9) + 1)
+              .select("query", "signature", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("band")))
+    pairs = probes.join(terms, ["signature", "band"]).select("query", "id").distinct()
+    asked = asked.select(F.col("id").alias("query"), F.col("key").alias("asked"), F.col("signatures").alias("asked_signatures"))
+    return (pairs.join(asked, "query").join(known, "id")
+            .withColumn("likeness", likeness("asked_signatures", "signatures", least)).where(F.col("likeness") >= least)
+            .select(F.col("asked").alias(key), F.col("key").alias("match"), "copies", "likeness"))
+
+
 def with_next(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame:
     """Rows in key ranges, each range followed by the first row of the next lower one.
 

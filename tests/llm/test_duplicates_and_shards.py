@@ -98,6 +98,24 @@ def test_edited_copies(docs):
         assert got[key].near_next == pytest.approx(want)
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_similar_texts_equal_brute_force(docs, least):
+    sets = {}
+    for r in spot_signatures.with_signatures(docs, "text", "s").collect():
+        sets.setdefault(frozenset(r.s), []).append(r.doc_id)
+    sets.pop(frozenset())
+    want = {}
+    for a, keys in sets.items():
+        asked = [k for k in keys if k % 7 == 0]
+        for b, others in sets.items() if asked else ():
+            alike = len(a & b) / len(a | b)
+            if alike >= least:
+                want[min(asked), min(others)] = (len(others), pytest.approx(alike))
+    found = spot_signatures.find_similar(docs.where("doc_id % 7 = 0"), docs, "doc_id", "text", least).collect()
+    assert {(r.doc_id, r.match): (r.copies, r.likeness) for r in found} == want
+    assert len(found) == len(want) > 100
+
+
 def test_signatures_follow_common_words(spark):
     df = spark.createDataFrame([("Red of the big house and dog",), ("the of",), (None,)], "text string")
     sizes = [len(r.s) for r in spot_signatures.with_signatures(df, "text", "s").collect()]
@@ -120,4 +138,5 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash_groups.near_duplicates(none, "doc_id", "text").count() == 0
     assert spot_signatures.compare_edited(none, "doc_id", "text").count() == 0
+    assert spot_signatures.find_similar(none, none, "doc_id", "text").count() == 0
     assert byte_shards.shard_by_bytes(none, "doc_id", "text").count() == 0
