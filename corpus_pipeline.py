@@ -42,9 +42,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces credentials by a mark; every document stays."""
-    secrets = find_secrets(docs, "doc_id", "text", "source", read_table(spark, root, "dictionary"))
-    clean = redact(docs, "doc_id", "text", secrets)
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), F.col("n_chars")))
+    rows, row = with_row_key(docs, "doc_id", "text")
+    clean = redact(rows, row, "text", find_secrets(rows, row, "text", "source", read_table(spark, root, "dictionary")))
+    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), F.col("n_chars"))).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -108,13 +108,16 @@ def find_secrets(docs: DataFrame, key: str, text: str, path: str, dictionary: Da
 
 
 def redact(docs: DataFrame, key: str, text: str, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every found secret replaced by ``mark``, the longest first; all rows and columns stay."""
+    """``docs`` with every found secret replaced by ``mark``, the longest first; all rows and columns stay.
+
+    Rows that share a key, also a null one, are searched for each other's secrets.
+    """
     held_key, values = free_name(docs, "secret_key"), free_name(docs, "secret_values")
-    held = secrets.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(held_key)).agg(
+    held = secrets.groupBy(F.col(key).alias(held_key)).agg(
         F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False)["value"].alias(values))
     clean = F.when(F.col(values).isNull(), F.col(text)).otherwise(
         F.aggregate(values, F.col(text), lambda t, v: F.replace(t, v, F.lit(mark))))
-    return (docs.join(held, F.col(key) == F.col(held_key), "left").withColumn(text, clean).select(docs.columns))
+    return (docs.join(held, F.col(key).eqNullSafe(F.col(held_key)), "left").withColumn(text, clean).select(docs.columns))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

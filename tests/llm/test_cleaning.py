@@ -60,6 +60,21 @@ def test_secrets_are_found_and_masked(spark):
     assert clean == {k: t.replace(secrets[k], "[secret]") if k in secrets else t for k, t in before.items()}
 
 
+def test_documents_without_a_key_are_masked(spark, roots):
+    rng = random.Random(3)  # every credential here is made up for the test
+    values = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(40)]
+    rows = [(None if i % 2 else 7, f'{prose(rng, 9)} token = "{v}" {prose(rng, 3)}', "en", "s", 1) for i, v in enumerate(values)]
+    rows += [(None, f"{prose(rng, 9)} order 4155456180455077 {values[0]}0", "en", "s", 1), (None, None, "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    got = corpus_pipeline.mask_secrets(spark, docs, roots["sf0.001"]).collect()
+    texts = sorted(r.text for r in got if r.text and "token" in r.text)
+    assert len(got) == len(rows)
+    assert texts == sorted(t.replace(v, "[secret]") for (_, t, *_), v in zip(rows, values, strict=False))
+    one = docs.where("doc_id is null").limit(1)
+    found = one.selectExpr("doc_id", "substring_index(text, ' ', 1) value")
+    assert secret_forest.redact(one, "doc_id", "text", found).first().text.startswith("[secret]")
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
