@@ -88,20 +88,26 @@ def find_secrets(docs: DataFrame, key: str, text: str, path: str, dictionary: Da
 
     ``labelled`` holds judged findings with the features and a ``label`` (1: a
     secret); without it the clear findings of ``docs`` itself serve.  At most
-    ``training_rows`` distinct ones, those with the lowest hash, train the forest.
+    ``training_rows`` distinct ones train the forest, half of them of each label,
+    those with the lowest hash; both labels weigh the same, however rare one is.
     If only one kind is known, there is nothing to tell apart and the known
     secrets are returned.  Returns ``key``, ``value``, ``before`` and
     ``probability``; null and empty texts have no candidates.
     """
     found = staged(with_features(candidates(docs, key, text, path), dictionary), "candidates")
     labelled = label_clear_findings(found) if labelled is None else labelled
-    sample = staged(labelled.select("value", "label", *FEATURES).dropDuplicates(["value", "label"])
-                    .orderBy(F.xxhash64("value"), "value").limit(training_rows), "findings")
+    distinct = labelled.select("value", "label", *FEATURES).dropDuplicates(["value", "label"])
+    no, yes = (distinct.where(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(training_rows // 2)
+               for label in (0.0, 1.0))
+    sample = staged(no.union(yes), "findings")
+    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     together = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    if sample.select("label").distinct().count() < 2:
+    if len(counts) < 2:
         known = label_clear_findings(found).where("label = 1").withColumn("probability", F.lit(1.0))
     else:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1).fit(together.transform(sample))
+        weight = F.when(F.col("label") == 1, counts[0.0] / counts[1.0]).otherwise(1.0)
+        forest = (RandomForestClassifier(numTrees=trees, maxDepth=6, seed=1, weightCol="weight")
+                  .fit(together.transform(sample.withColumn("weight", weight))))
         known = (forest.transform(together.transform(found))
                  .withColumn("probability", vector_to_array("probability")[1]).where("probability >= 0.5"))
     return known.select(F.col("key").alias(key), "value", "before", "probability")

@@ -75,6 +75,16 @@ def test_documents_without_a_key_are_masked(spark, roots):
     assert secret_forest.redact(one, "doc_id", "text", found).first().text.startswith("[secret]")
 
 
+def test_rare_secrets_train_the_forest(spark):
+    rng = random.Random(4)  # every credential here is made up for the test
+    values = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(12)]
+    docs = [(i, f'{prose(rng, 5)} {"token =" if i < 8 else "the token"} "{v}" {prose(rng, 5)}', "s") for i, v in enumerate(values)]
+    docs += [(100 + i, f"{prose(rng, 5)} {rng.randrange(10 ** 17, 10 ** 18)} {prose(rng, 5)}", "s") for i in range(3000)]
+    found = secret_forest.find_secrets(spark.createDataFrame(docs, SCHEMA), "doc_id", "text", "source",
+                                       spark.createDataFrame([("and",)], "word string"), training_rows=40)
+    assert {r.doc_id: r.value for r in found.collect()} == dict(enumerate(values))
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
