@@ -85,6 +85,26 @@ def test_rare_secrets_train_the_forest(spark):
     assert {r.doc_id: r.value for r in found.collect()} == dict(enumerate(values))
 
 
+def test_whole_values_behind_a_secrets_name(spark):
+    rng = random.Random(6)  # every credential here is made up for the test
+    bodies = {0: ('password = "hunter2"', "hunter2"), 1: ("DB_PASSWORD=p@ss!w0rd.x, then", "p@ss!w0rd.x"),
+              2: ('{"pwd": "a1 b\\"c$2", "user": "bob"}', 'a1 b\\"c$2'), 3: ("?api_key=k9.Z!7&user=bob", "k9.Z!7"),
+              4: ("passwd: 'x\\Ey#1'", "x\\Ey#1"), 5: (r'{\"secret\": \"s3cr.et\"}', "s3cr.et")}
+    docs = [(i, f"{prose(rng, 9)} {body} {prose(rng, 5)}", "s") for i, (body, _) in bodies.items()]
+    docs += [(10 + i, f'{prose(rng, 9)} token = "{rng.randbytes(20).hex()}" {prose(rng, 5)}', "s") for i in range(20)]
+    plain = ["order 4155456180455077 shipped", "max_tokens = 4096", "token = os.environ['TOKEN1']", "internationalisationAndMORE"]
+    docs += [(100 + i, f"{prose(rng, 9)} {plain[i % 4]} {prose(rng, 5)}", "s") for i in range(80)]
+    docs = spark.createDataFrame(docs, SCHEMA)
+    found = secret_forest.find_secrets(docs, "doc_id", "text", "source", spark.createDataFrame([("more",)], "word string"))
+    got = {r.doc_id: r.value for r in found.collect()}
+    assert {k: v for k, v in got.items() if k < 10} == {k: v for k, (_, v) in bodies.items()}
+    assert set(got) == set(range(6)) | set(range(10, 30))
+    clean = {r.doc_id: r.text for r in secret_forest.redact(docs, "doc_id", "text", found).collect()}
+    assert all(body.replace(value, "[secret]") in clean[i] for i, (body, value) in bodies.items())
+    word = spark.createDataFrame([(1, "an ant, an $1", "s")], SCHEMA)
+    assert secret_forest.redact(word, "doc_id", "text", word.selectExpr("doc_id", "'an' value"), "$0").first().text == "$0 ant, $0 $1"
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
