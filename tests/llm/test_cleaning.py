@@ -156,6 +156,18 @@ def test_article_text_of_pages(spark):
     assert [got[k] for k in (20, 21, 22, 23, None)] == ["Only this\nand that", "", "", "No marked article", "Null key"]
 
 
+def test_template_text_is_told_from_the_article(spark):
+    rng = random.Random(7)
+    parts = [[prose(rng, 12) for _ in range(3)] for _ in range(8)]
+    page = '<div>Our slogan</div><div><p>{}</p><p><a href="/x">{}</a></p><p>{}</p><p><a href="/">Next</a></p></div><div>(c) Us</div>'
+    rows = [(i, f"https://a.example/{i}", page.format(*p)) for i, p in enumerate(parts)]
+    rows += [(20 + i, f"https://copies.example/{i}", page.format(*parts[0])) for i in range(3)]
+    got = {r.page_id: r.text for r in page_wrappers.extract_articles(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string"), "page_id", "url", "html").collect()}
+    assert all(got[i] == "\n".join(p) for i, p in enumerate(parts))
+    assert all("\n".join(parts[0]) in got[20 + i] for i in range(3))
+
+
 def test_wrapper_expression_marks_repeats_and_options():
     assert page_wrappers.folded(list("abababc")) == ["(a b)+", "c"]
     assert page_wrappers.align(["a", "(b)+", "c"], ["a", "b", "d", "c"]) == ["a", "(b)+", "(d)?", "c"]
