@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +17,9 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     This cuts the lineage without a second computation, and every executor can
-    read the files after another one is lost.  A session that names no
-    checkpoint folder (a local trial) gets a temporary one.
+    read the files after another one is lost.
     """
     spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketpulse-"))
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
