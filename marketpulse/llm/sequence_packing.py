@@ -22,19 +22,25 @@ RANK_BITS = 44  # of a row's number among the rows of its size
 
 
 class WordIds(dict):
-    """UTF-8 words to their token ids as little-endian 32-bit integers, encoded when first met."""
+    """UTF-8 words without A-Z to their token ids as little-endian 32-bit integers, encoded when first met."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a document are ordinary text
+        self.model = self.tokenizer.model
         # The printable characters that stand for bytes: themselves, else the next ones from 256 on.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [byte for byte in range(256) if byte not in shown]
         self.symbols = {byte: 256 + n for n, byte in enumerate(hidden)}
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        if word.isalpha():  # plain ASCII, the commonest case
+            ids = self[word] = array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
+            return ids
         written = word.decode("utf-8", "replace")
         stem = written.rstrip(string.punctuation)
         if len(stem) < len(written) and stem[-1:].lower()[-1:].isalnum():
@@ -44,12 +50,10 @@ class WordIds(dict):
             plain = written.lower()
             if plain.isalpha() and max(plain) < LAST_PLAIN_LETTER:
                 shown = plain.encode().decode("latin-1").translate(self.symbols)
-                found = [token.id for token in self.tokenizer.model.tokenize(shown)]
+                found = [token.id for token in self.model.tokenize(shown)]
             else:
                 found = self.tokenizer.encode(written, add_special_tokens=False).ids
             ids = array("I", found).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         self[word] = ids
         return ids
 
