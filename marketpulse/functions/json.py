@@ -10,18 +10,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+# Follows the text inside the array it is parsed in; raw payloads don't hold it.
+TEXT_END = "end-of-text-7f1c"
+
+
 def parse_variant(text: Column) -> Column:
     """The JSON value of ``text``; NULL unless the whole text is one value.
 
-    The parser stops after the first value, so the text is parsed as the only
-    element of an array: anything left over breaks the array or adds an element.
-    An object may repeat a key; the last one counts.
+    The parser stops after the first value, so the text is parsed as the first of
+    two array elements: anything left over breaks the array, closes it before the
+    second element or moves that element.  An object may repeat a key; the last
+    one counts.
     """
     spark = SparkSession.getActiveSession()
     if spark is not None:
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(whole, "$[1]", "variant").isNull(), F.try_variant_get(whole, "$[0]", "variant"))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{TEXT_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == TEXT_END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def object_fields(variant: Column) -> Column:

@@ -45,6 +45,11 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
+def zone_date(ts: Column, zone: str) -> Column:
+    """The calendar date of an instant in ``zone``, whatever the session zone."""
+    return F.to_date(F.convert_timezone(None, F.lit(zone), ts))
+
+
 def utc_day_key(ts: Column) -> Column:
     """``yyyyMMdd`` of the UTC date of an instant."""
     return F.date_format(utc_wall_clock(ts), "yyyyMMdd")

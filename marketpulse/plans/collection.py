@@ -49,7 +49,7 @@ def merge_posts_keep_incoming(spark: SparkSession, root: str) -> DataFrame:
     return merge_keep_incoming(stored, incoming, ["id"])
 
 
-ARCHIVE_NAME = r"(?:^|/)(.+)-st-(\d{4}-\d{2}-\d{2})-ed-(\d{4}-\d{2}-\d{2})\.json$"
+ARCHIVE_NAME = r"(?:^|/)([^/]+)-st-(\d{4}-\d{2}-\d{2})-ed-(\d{4}-\d{2}-\d{2})\.json$"
 
 
 def archive_groups(archived: DataFrame) -> DataFrame:

@@ -11,8 +11,11 @@ from marketpulse.operators import aggregates, filters
 from marketpulse.operators.entities import tag_entities as tag
 from marketpulse.operators.merge import latest_by_key
 from marketpulse.plans.common import load, naming_rows, per_entity
-from marketpulse.sources.posts import post_view
+from marketpulse.session import fresh_dir
+from marketpulse.sinks.writers import SHARED_POST_SCHEMA, read_output, write_table
+from marketpulse.sources.posts import coordinate, post_view
 from marketpulse.sources.posts import project_posts as project
+from marketpulse.sources.stream import delete_notices, withdrawn_places
 
 # Parameters of the sample subscription the stream collector runs with.
 TRACK_PHRASES = ["vanta", "big data", "quillon launch"]
@@ -87,6 +90,29 @@ def latest_post_revision(spark: SparkSession, root: str) -> DataFrame:
                          ["ingested_at", "favorite_count", "retweet_count", "followers"])
 
 
+def compliant_posts(posts: DataFrame, messages: DataFrame) -> DataFrame:
+    """``posts`` without deleted ones and without places that their authors withdrew.
+
+    Notices count whenever they arrive.  Of an author's notices only the one that
+    reaches furthest matters, so each side of the joins has one row per post or author.
+    """
+    deleted = delete_notices(messages).select("id").dropna().distinct()
+    withdrawn = withdrawn_places(messages).groupBy("user_id").agg(F.max("up_to_id").alias("up_to_id"))
+    kept = posts.join(deleted, "id", "left_anti").withColumn("user_id", F.col("user.id")).join(withdrawn, "user_id", "left")
+    hidden = F.coalesce(F.col("id") <= F.col("up_to_id"), F.lit(False))
+    lon, lat = (F.when(~hidden, coordinate(F.col("coordinates"), i)) for i in (0, 1))
+    return kept.select("id", "user_id", "text", lon.alias("lon"), lat.alias("lat"), "day_key",
+                       (hidden & F.col("coordinates").isNotNull()).alias("geo_removed"))
+
+
+def compliant_post_copy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes a copy of the post lake that may be shared; the lake itself stays as it is."""
+    out = out or fresh_dir(spark, "compliant_post_copy")
+    write_table(compliant_posts(load(spark, root, "tweets"), load(spark, root, "stream_messages")), out, ["day_key"])
+    return read_output(spark, out, SHARED_POST_SCHEMA).select(
+        "id", "user_id", "text", "lon", "lat", "day_key", "geo_removed")
+
+
 def backfill_posts(spark: SparkSession, root: str,
                    before: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc),
                    n: int = 1000) -> DataFrame:

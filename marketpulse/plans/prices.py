@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.functions.times import utc_date
+from marketpulse.functions.times import NSE_ZONE, utc_date
 from marketpulse.operators import series
 from marketpulse.operators.filters import select_symbols
 from marketpulse.operators.merge import concat_frames, latest_by_key, merge_keep_existing
@@ -102,11 +104,32 @@ def apply_pulls(incoming: DataFrame, store: str, stage: str) -> None:
     stored = (writers.read_bar_store(spark, store).where(F.col("day").between(days["first"], days["last"]))
               .join(touched, ["day", "symbol"], "left_semi"))
     new = pulled.join(stored.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
+    if new.isEmpty():
+        return
     grown = new.select("day", "symbol").distinct()
     merged = stored.join(grown, ["day", "symbol"], "left_semi").unionByName(new)
     writers.swap_in(merged, store, ["day", "symbol"])
 
 
+def repair_bars(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """``stored`` bars with the values of the latest finished pull of their minute, and whether any changed."""
+    values = BAR_COLUMNS[3:]
+    finished = latest_by_key(bar_src.finished_bars(responses), ["symbol", "ts"], ["seq"])
+    finished = finished.select("symbol", "ts", F.struct(*values).alias("new"))
+    joined = stored.select(*BAR_COLUMNS, F.struct(*values).alias("old")).join(finished, ["symbol", "ts"], "left")
+    repaired = F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))
+    chosen = [F.coalesce(F.col(f"new.{c}"), c).alias(c) for c in values]  # a finished bar has no NULL values
+    return joined.select("symbol", "ts", "day", *chosen, repaired.alias("repaired"))
+
+
+def repair_partial_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replaces stored bars that were saved half-way through their minute, once a pull holds the finished bar."""
+    out = out or fresh_dir(spark, "repair_partial_bars")
+    writers.write_table(repair_bars(scan_bar_store(spark, root), load(spark, root, "intraday_responses")),
+                        out, ["day", "symbol"])
+    return writers.read_output(spark, out, writers.REPAIRED_SCHEMA).select(*BAR_COLUMNS, "repaired")
+
+
 def daily_candles(spark: SparkSession, root: str) -> DataFrame:
     """One candle per ticker and exchange-local day of the merged bars.
 
@@ -127,14 +150,17 @@ def resume_bar_store(spark: SparkSession, root: str, store: str | None = None) -
     """Continues a bar store run by run, one run for the pulls of each UTC day they were fetched on.
 
     Each run merges only its own pulls into what earlier runs left; stored bars
-    are never replaced, and a repeated run changes no file.
+    are never replaced, and a repeated run changes no file.  Comparing the fetch
+    time with a day's bounds lets each run skip other days' row groups.
     """
     run = fresh_dir(spark, "resume_bar_store")
     store = store or f"{run}/store"
     fetched = utc_date(F.col("fetched_at"))
     pulls = load(spark, root, "intraday_responses")
     for n, (day,) in enumerate(pulls.select(fetched.alias("day")).distinct().orderBy("day").collect()):
-        bars = latest_by_key(bar_src.parse_intraday_bars(pulls.where(fetched == day)), ["symbol", "ts"], ["seq"])
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        days_pulls = pulls.where((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(start + dt.timedelta(days=1))))
+        bars = latest_by_key(bar_src.parse_intraday_bars(days_pulls), ["symbol", "ts"], ["seq"])
         apply_pulls(bars.select(*BAR_COLUMNS, "seq"), store, f"{run}/stage-{n}")
     return writers.read_bar_store(spark, store).select(*BAR_COLUMNS, "seq")
 
@@ -282,6 +308,47 @@ def compact_quote_logs(spark: SparkSession, root: str, out: str | None = None) -
         "symbol", "ts", "day", "open", "high", "low", "close", "volume", "seq")
 
 
+LOG_VALUES = {"day_open": "open", "day_high": "high", "day_low": "low", "last_price": "close", "day_volume": "volume"}
+
+
+def extend_quote_log(polled: DataFrame, log: str) -> None:
+    """Appends polled quotes to the log, then folds the touched tickers to one row per update time.
+
+    A polled quote counts as written after every imported entry, and the poll with
+    the greatest ``seq`` after the others.  Rows that are appended again fold away,
+    and a fold that was stopped is finished first, so each step can be repeated.
+    """
+    spark = polled.sparkSession
+    writers.finish_swap(spark, log, ["symbol"], writers.POLLED_LOG_SCHEMA)
+    writers.append_quote_log(polled, log)
+    entries = writers.read_output(spark, log, writers.POLLED_LOG_SCHEMA)
+    touched = entries.join(F.broadcast(polled.select("symbol").distinct()), "symbol", "left_semi")  # one row per ticker
+    writers.swap_in(latest_by_key(touched, ["symbol", "ts"], ["polled", "seq"]), log, ["symbol"])
+
+
+def continue_quote_logs(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Adds newly polled quotes to the quote log and compacts it; the text logs are imported once."""
+    log = log or fresh_dir(spark, "continue_quote_logs")
+    columns = ["symbol", "ts", "day", "open", "high", "low", "close", "volume", "polled"]
+    if not path_exists(spark, f"{log}/_SUCCESS"):
+        entries = latest_by_key(quote_src.split_snapshot_log(load(spark, root, "quote_logs")), ["symbol", "ts"], ["seq"])
+        writers.write_table(entries.withColumn("polled", F.lit(False)), log, ["symbol"])
+    polled = latest_quote_per_time(spark, root).withColumnsRenamed(LOG_VALUES).withColumn("polled", F.lit(True))
+    extend_quote_log(polled, log)
+    return writers.read_output(spark, log, writers.POLLED_LOG_SCHEMA).select(*columns)
+
+
+def quote_bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Polled quotes next to the stored bar of their minute; flags prices outside the bar's range."""
+    bars = bar_src.scan_bar_store(load(spark, root, "nse_bar_day_files"), NSE_ZONE, origin=True)
+    bars = latest_by_key(bars.withColumn("minute", F.date_trunc("minute", "ts")), ["symbol", "minute"], ["path", "key"])
+    quotes = quotes_to_minutes(spark, root).select("symbol", "minute", "day", "last_price")
+    price, known = F.col("last_price"), F.col("low").isNotNull() & F.col("high").isNotNull()
+    return quotes.join(bars.select("symbol", "minute", "low", "high", "close"), ["symbol", "minute"]).select(
+        "symbol", "minute", "day", "last_price", "low", "high", "close",
+        F.when(known, (price < F.col("low")) | (price > F.col("high"))).alias("disagrees"))
+
+
 def stored_quotes_upsert(batch: DataFrame, root: str, batch_id: int) -> None:
     """Merges one stream batch of quote pages into the stored quote table."""
     quotes = quote_src.parse_quote_pages(batch).select(*QUOTE_COLUMNS)

@@ -35,6 +35,12 @@ QUOTE_SCHEMA = ("ts timestamp, day date, day_open decimal(18,4), day_high decima
 LOG_ENTRY_SCHEMA = ("ts timestamp, day date, open decimal(18,4), high decimal(18,4), "
                     "low decimal(18,4), close decimal(18,4), volume bigint, seq bigint, "
                     "symbol string")
+POLLED_LOG_SCHEMA = LOG_ENTRY_SCHEMA.replace("seq bigint, ", "seq bigint, polled boolean, ")
+REPAIRED_SCHEMA = BAR_STORE_SCHEMA.replace("seq bigint", "repaired boolean")
+PANEL_SCHEMA = ("symbol string, minute timestamp, price decimal(18,4), is_filled boolean, avg_net_sentiment double, "
+                "entity string, day date")
+SHARED_POST_SCHEMA = ("id bigint, user_id bigint, text string, lon double, lat double, geo_removed boolean, "
+                      "day_key string")
 FILLED_SCHEMA = "minute timestamp, last_price decimal(18,4), is_filled boolean, symbol string, day date"
 
 
@@ -64,6 +70,13 @@ def read_series(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
             .select("entity", "day", "minute", "avg_net_sentiment"))
 
 
+def write_table(df: DataFrame, root: str, partition_cols: Sequence[str]) -> str:
+    """A Parquet table partitioned by ``partition_cols``; replaces the whole output."""
+    (clustered(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(root))
+    return root
+
+
 def overwrite_partitions(df: DataFrame, root: str, partition_cols: Sequence[str],
                          fmt: str = "parquet") -> str:
     """Replaces only the partitions present in ``df`` (dynamic partition overwrite)."""

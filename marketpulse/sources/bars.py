@@ -56,17 +56,33 @@ def parse_intraday_bars(responses: DataFrame, zone: str = US_ZONE) -> DataFrame:
     return bars.where(F.col("ts").isNotNull())
 
 
-def scan_bar_store(files: DataFrame, zone: str = US_ZONE) -> DataFrame:
+def finished_bars(responses: DataFrame, zone: str = US_ZONE) -> DataFrame:
+    """Pulled bars that are complete: all values known, and a later minute in the same response.
+
+    The newest minute of a response may still have been running when it was fetched.
+    """
+    series = responses.select("seq", F.upper("symbol").alias("symbol"),
+                              _series(parse_variant(F.col("payload"))).alias("series"))
+    newest = F.array_max(F.transform(F.map_keys("series"), lambda key: local_to_utc(key, BAR_TIME_LAYOUT, zone)))
+    entries = series.select("seq", "symbol", newest.alias("newest"), F.explode("series").alias("key", "fields"))
+    bars = entries.select("seq", "symbol", "newest", *bar_values(F.col("key"), F.col("fields"), zone))
+    return bars.where(F.col("ts") < F.col("newest")).drop("newest").dropna(subset=BAR_COLUMNS[3:])
+
+
+def scan_bar_store(files: DataFrame, zone: str = US_ZONE, origin: bool = False) -> DataFrame:
     """Typed bars of stored day files ``(path, content)``; path is ``yyyy-MM-dd/<TICKER>_dann``.
 
     The ticker comes from the path.  ``{}`` gives no rows; a file that is not a
-    JSON object of bars makes the job fail instead of reading as empty.
+    JSON object of bars makes the job fail instead of reading as empty.  With
+    ``origin``, each bar keeps its file's ``path`` and its ``key`` in the file.
     """
+    kept = ["path", "key"] if origin else []
     parsed = files.select(
+        *kept[:1],
         F.upper(F.regexp_extract("path", r"([^/]+)_dann$", 1)).alias("symbol"),
         F.variant_get(F.parse_json("content"), "$", SERIES_TYPE).alias("series"))
-    entries = parsed.select("symbol", F.explode("series").alias("key", "fields"))
-    bars = entries.select("symbol", *bar_values(F.col("key"), F.col("fields"), zone))
+    entries = parsed.select("symbol", *kept[:1], F.explode("series").alias("key", "fields"))
+    bars = entries.select("symbol", *kept, *bar_values(F.col("key"), F.col("fields"), zone))
     return bars.where(F.col("ts").isNotNull())
 
 

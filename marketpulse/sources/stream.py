@@ -53,6 +53,14 @@ def keep_statuses(messages: DataFrame) -> DataFrame:
         "body", "received_at", "v")
 
 
+def withdrawn_places(messages: DataFrame) -> DataFrame:
+    """user_id and up_to_id of each notice that an author withdrew the places of posts up to that one."""
+    kinds = with_message_kind(messages).where(F.col("kind") == "scrub_geo")
+    notices = kinds.select(F.try_variant_get("v", "$.scrub_geo.user_id", "bigint").alias("user_id"),
+                           F.try_variant_get("v", "$.scrub_geo.up_to_status_id", "bigint").alias("up_to_id"))
+    return notices.dropna()
+
+
 def delete_notices(messages: DataFrame) -> DataFrame:
     """msg_no, received_at and the post id named by each delete notice."""
     kinds = with_message_kind(messages).where(F.col("kind") == "delete")

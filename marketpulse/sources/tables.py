@@ -25,6 +25,7 @@ SCHEMAS = {
     "post_archives": "file_name string, content string",
     "intraday_responses": "seq bigint, symbol string, fetched_at timestamp, payload string",
     "bar_day_files": "path string, content string",
+    "nse_bar_day_files": "path string, content string",
     "quote_pages": "seq bigint, symbol string, fetched_at timestamp, html string",
     "quote_logs": "file_name string, content string",
     "entities": "entity string, pattern string, symbol string, exchange string",

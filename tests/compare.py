@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["tweets", "stream_messages", "search_pages", "post_archives", "intraday_responses",
-          "bar_day_files", "quote_pages", "quote_logs", "entities", "lexicon", "dictionary"]
+          "bar_day_files", "quote_pages", "nse_bar_day_files", "quote_logs", "entities", "lexicon", "dictionary"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import re
 
 import pytest
@@ -69,6 +70,7 @@ def test_merge_posts_keep_incoming(spark, root):
         key = (p["fetched_at"], p["page_id"], p["position"])
         if p["id"] not in latest or key > latest[p["id"]][0]:
             latest[p["id"]] = (key, (p["favorite_count"], p["text"], "incoming"))
+    assert stored and latest
     merged = dict(stored)
     merged.update({i: v for i, (_, v) in latest.items()})
     expected = [(i, *v) for i, v in merged.items()]
@@ -84,20 +86,14 @@ def post_day(created_at):
         return None
 
 
-NAME = re.compile(r"(?:^|/)(.+)-st-(\d{4}-\d{2}-\d{2})-ed-(\d{4}-\d{2}-\d{2})\.json$")
-
-
 def test_search_pages_to_archive(spark, root):
     pages = spark.read.parquet(f"{root}/search_pages.parquet").select("keyword", "since", "until").collect()
-    groups = {(r["keyword"], r["since"], r["until"]) for r in pages}
+    names = {}
+    for keyword, since, until in {tuple(r) for r in pages}:
+        names.setdefault(f"{keyword.replace(' ', '_')}-st-{since}-ed-{until}.json", []).append((keyword, since, until))
     stored = {}
     for (f, i), p in sorted(archives(spark, root).items()):
-        m = NAME.search(f)
-        if not m:
-            continue
-        g = (m.group(1).replace("_", " "), dt.date.fromisoformat(m.group(2)),
-             dt.date.fromisoformat(m.group(3)))
-        if g in groups:
+        for g in names.get(os.path.basename(f), []):
             stored[(*g, i)] = (p.get("favorite_count"), p.get("text"), "stored")
     latest = {}
     for p in incoming_posts(spark, root):
@@ -108,6 +104,7 @@ def test_search_pages_to_archive(spark, root):
         order = (p["fetched_at"], p["page_id"], p["position"])
         if k not in latest or order > latest[k][0]:
             latest[k] = (order, (p["favorite_count"], p["text"], "incoming"))
+    assert stored and latest
     merged = dict(stored)
     merged.update({k: v for k, (_, v) in latest.items()})
     expected = [(*k, *v) for k, v in merged.items()]

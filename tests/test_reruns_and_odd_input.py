@@ -64,7 +64,7 @@ def test_rerun_leaves_no_old_company(spark, tmp_path, mode):
 
 def test_only_whole_json_is_valid(spark):
     texts = {'{"a": 1}': True, '{"a": 1} x': False, '{"a": 1}{"b": 2}': False, '{"a": 1, "a": 2}': True, "": False,
-             "1, 2": False, "[1, 2]": True, '{"a": ': False, " null ": True}
+             "1, 2": False, "[1, 2]": True, '{"statuses": []}] junk': False, '{"a": 1}}': False, '1], [2': False, '{"a": ': False, " null ": True}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_variant(F.col("t")).isNotNull().alias("ok"))
     assert {r.t: r.ok for r in rows.collect()} == texts
 
