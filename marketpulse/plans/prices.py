@@ -319,11 +319,11 @@ def extend_quote_log(polled: DataFrame, log: str) -> None:
     and a fold that was stopped is finished first, so each step can be repeated.
     """
     spark = polled.sparkSession
-    writers.finish_swap(spark, log, ["symbol"], writers.POLLED_LOG_SCHEMA)
+    writers.finish_swap(spark, log, ["symbol"], writers.POLLED_LOG_SCHEMA, writers.balanced)
     writers.append_quote_log(polled, log)
     entries = writers.read_output(spark, log, writers.POLLED_LOG_SCHEMA)
     touched = entries.join(F.broadcast(polled.select("symbol").distinct()), "symbol", "left_semi")  # one row per ticker
-    writers.swap_in(latest_by_key(touched, ["symbol", "ts"], ["polled", "seq"]), log, ["symbol"])
+    writers.swap_in(latest_by_key(touched, ["symbol", "ts"], ["polled", "seq"]), log, ["symbol"], writers.balanced)
 
 
 def continue_quote_logs(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
@@ -352,4 +352,4 @@ def quote_bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def stored_quotes_upsert(batch: DataFrame, root: str, batch_id: int) -> None:
     """Merges one stream batch of quote pages into the stored quote table."""
     quotes = quote_src.parse_quote_pages(batch).select(*QUOTE_COLUMNS)
-    upsert_batch(quotes, root, ["symbol", "ts"], ["seq"], ["symbol", "day"], batch_id)
+    upsert_batch(quotes, root, ["symbol", "ts"], ["seq"], ["symbol", "day"], key_decides=True)

@@ -29,6 +29,14 @@ def clustered(df: DataFrame, cols: Sequence[str], partitions: int | None = None)
     return df.repartition(n, *cols).sortWithinPartitions(*cols)
 
 
+def balanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows clustered by ``cols`` where adaptive execution splits a large folder over several tasks.
+
+    For tables with few, growing folders; :func:`clustered` suits many small ones.
+    """
+    return df.hint("rebalance", *cols)
+
+
 QUOTE_SCHEMA = ("ts timestamp, day date, day_open decimal(18,4), day_high decimal(18,4), "
                 "day_low decimal(18,4), last_price decimal(18,4), day_volume bigint, seq bigint, "
                 "symbol string")
@@ -78,25 +86,25 @@ def write_table(df: DataFrame, root: str, partition_cols: Sequence[str]) -> str:
 
 
 def overwrite_partitions(df: DataFrame, root: str, partition_cols: Sequence[str],
-                         fmt: str = "parquet") -> str:
+                         fmt: str = "parquet", spread=clustered) -> str:
     """Replaces only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (clustered(df, partition_cols).write.mode("overwrite")
+    (spread(df, partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(root))
     return root
 
 
-def swap_in(merged: DataFrame, root: str, partition_cols: Sequence[str]) -> None:
+def swap_in(merged: DataFrame, root: str, partition_cols: Sequence[str], spread=clustered) -> None:
     """Replaces the partitions that ``merged`` holds, in a way that a later run can finish.
 
     The rows are staged below ``root`` first.  A swap deletes partitions before it
     writes them again, so until it ends, the stage is the only whole copy.
     """
     merged.write.mode("overwrite").parquet(f"{root}/_merge")
-    finish_swap(merged.sparkSession, root, partition_cols, merged.schema)
+    finish_swap(merged.sparkSession, root, partition_cols, merged.schema, spread)
 
 
-def finish_swap(spark: SparkSession, root: str, partition_cols: Sequence[str], schema) -> None:
+def finish_swap(spark: SparkSession, root: str, partition_cols: Sequence[str], schema, spread=clustered) -> None:
     """Carries out a staged swap that was interrupted; call it before reading the stored table.
 
     A stage counts once it is complete and is emptied once it is in place.
@@ -105,7 +113,7 @@ def finish_swap(spark: SparkSession, root: str, partition_cols: Sequence[str], s
     if path_exists(spark, f"{stage}/_SUCCESS"):
         staged = spark.read.schema(schema).parquet(stage)
         if not staged.isEmpty():
-            overwrite_partitions(staged, root, partition_cols)
+            overwrite_partitions(staged, root, partition_cols, spread=spread)
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(stage)
 
 
@@ -148,7 +156,7 @@ def append_quote_log(quotes: DataFrame, root: str) -> str:
 
 def write_post_archive(posts: DataFrame, root: str) -> str:
     """JSON-lines archives partitioned by keyword, since and until."""
-    (clustered(posts, ["keyword", "since", "until"]).write.mode("overwrite")
+    (balanced(posts, ["keyword", "since", "until"]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("timeZone", "UTC")
      .partitionBy("keyword", "since", "until").json(root))
     return root

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,8 @@ from marketpulse.operators.entities import named_entities, names_any
 from marketpulse.operators.filters import subscription_condition
 from marketpulse.operators.merge import latest_by_key
 from marketpulse.operators.sentiment import score_sql
-from marketpulse.sinks.writers import finish_swap, read_output, swap_in
+from marketpulse.session import path_exists
+from marketpulse.sinks.writers import balanced, finish_swap, read_output, swap_in
 from marketpulse.sources.quotes import parse_quote_pages
 from marketpulse.sources.stream import keep_statuses
 
@@ -129,29 +130,67 @@ def read_latest_emissions(spark: SparkSession, root: str, keys: Sequence[str],
     return latest.drop("batch_id")
 
 
+def partitions_of(rows: DataFrame, partition_cols: Sequence[str]) -> Column:
+    """A condition on ``partition_cols`` alone that every partition in ``rows`` meets.
+
+    It lists the values that occur, so the scan of a stored table skips all other
+    folders.  The values are as few as the folders that ``rows`` reaches.
+    """
+    found = rows.select(*partition_cols).distinct().collect()
+    condition = F.lit(bool(found))
+    for n, c in enumerate(partition_cols):
+        values = {r[n] for r in found}
+        held = F.col(c).isin(sorted(values - {None}))
+        condition = condition & (held | F.col(c).isNull() if None in values else held)
+    return condition
+
+
+def in_stored_partitions(incoming: DataFrame, root: str, keys: list[str], partition_cols: list[str]) -> DataFrame:
+    """``incoming`` with the partition columns under which each known key is stored; new keys are noted.
+
+    The folder ``_keys`` below the table maps keys to partitions, so the table itself
+    is not read.  Each batch adds its new keys, sorted; a look-up skips files outside
+    the batch's range of keys, which is most of them where keys grow with time.
+    A table without the map gets one from its rows.
+    """
+    spark, index = incoming.sparkSession, f"{root}/_keys"
+    homes = incoming.select(*keys, F.struct(*partition_cols).alias("home"))
+
+    def note(rows: DataFrame) -> None:
+        balanced(rows, keys).sortWithinPartitions(*keys).write.mode("append").parquet(index)
+
+    if not path_exists(spark, f"{index}/_SUCCESS"):
+        note(read_output(spark, root, incoming.schema).select(*keys, F.struct(*partition_cols).alias("home")))
+    low, high = incoming.agg(F.min(keys[0]), F.max(keys[0])).first()
+    known = spark.read.schema(homes.schema).parquet(index).where(F.col(keys[0]).between(low, high))
+    note(homes.join(known, keys, "left_anti"))
+    placed = incoming.join(spark.read.schema(homes.schema).parquet(index).where(F.col(keys[0]).between(low, high)), keys)
+    return placed.select(*[F.col(f"home.{c}").alias(c) if c in partition_cols else F.col(c) for c in incoming.columns])
+
+
 def upsert_batch(batch: DataFrame, root: str, keys: Sequence[str], order: Sequence[str],
-                 partition_cols: Sequence[str], batch_id: int) -> None:
+                 partition_cols: Sequence[str], key_decides: bool = False) -> None:
     """Merges one batch into a stored table: per key the greatest ``order`` wins.
 
-    Only partitions the batch touches are rewritten.  A key stays in the partition
-    that holds it, even if the partition columns of a later row differ, so it is
-    stored once.  A swap that an earlier run did not finish is finished first, and
-    merging the same batch twice gives the same table.
+    Only partitions the batch touches are read and rewritten.  A key stays in the
+    partition that holds it, even if the partition columns of a later row differ, so
+    it is stored once; with ``key_decides`` the partition follows from the key and
+    needs no look-up.  Rows with a null key are left out.  A swap that an earlier run did
+    not finish is finished first, and merging the same batch twice gives the same table.
     """
     spark = batch.sparkSession
     keys, partition_cols = list(keys), list(partition_cols)
-    incoming = latest_by_key(batch, keys, order)
-    schema, columns = incoming.schema, incoming.columns
-    finish_swap(spark, root, partition_cols, schema)
-    stored = read_output(spark, root, schema)
-    homes = stored.select(*keys, F.struct(*partition_cols).alias("home"))
-    incoming = incoming.join(homes, keys, "left")
-    for c in partition_cols:
-        incoming = incoming.withColumn(c, F.when(F.col("home").isNotNull(), F.col(f"home.{c}")).otherwise(F.col(c)))
-    incoming = incoming.select(columns)
-    touched = incoming.select(*partition_cols).distinct()
-    stored = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_cols], "left_semi")
-    swap_in(latest_by_key(stored.select(columns).unionByName(incoming), keys, order), root, partition_cols)
+    incoming = latest_by_key(batch.dropna(subset=keys), keys, order)
+    schema = incoming.schema
+    finish_swap(spark, root, partition_cols, schema, balanced)
+    incoming.write.mode("overwrite").parquet(f"{root}/_batch")
+    incoming = spark.read.schema(schema).parquet(f"{root}/_batch")
+    if incoming.isEmpty():
+        return
+    if not key_decides:
+        incoming = in_stored_partitions(incoming, root, keys, partition_cols)
+    stored = read_output(spark, root, schema).where(partitions_of(incoming, partition_cols))
+    swap_in(latest_by_key(stored.select(incoming.columns).unionByName(incoming), keys, order), root, partition_cols, balanced)
 
 
 def stream_upsert(stream: DataFrame, root: str, checkpoint: str, keys: Sequence[str],
@@ -159,7 +198,7 @@ def stream_upsert(stream: DataFrame, root: str, checkpoint: str, keys: Sequence[
                   trigger: dict | None = None) -> StreamingQuery:
     """Upserts a stream into a partitioned table keyed by ``keys``, losslessly."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, root, keys, order, partition_cols, batch_id)
+        upsert_batch(batch, root, keys, order, partition_cols)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 

@@ -34,7 +34,7 @@ def test_interrupted_swap_is_finished(spark, tmp_path):
     table, schema = str(tmp_path / "posts"), "id bigint, msg_no bigint, day string"
 
     def upsert(rows):
-        jobs.upsert_batch(spark.createDataFrame(rows, schema), table, ["id"], ["msg_no"], ["day"], 0)
+        jobs.upsert_batch(spark.createDataFrame(rows, schema), table, ["id"], ["msg_no"], ["day"])
 
     def stored():
         return sorted((r.id, r.msg_no) for r in spark.read.schema(schema).parquet(table).collect())
@@ -47,6 +47,29 @@ def test_interrupted_swap_is_finished(spark, tmp_path):
     assert stored() == [(1, 1), (2, 2), (3, 4)]
     upsert([(1, 9, "c")])  # delivered again with another day
     assert stored() == [(1, 9), (2, 2), (3, 4)]
+    upsert([(4, 10, None), (None, 11, "a")])
+    upsert([(4, 12, "b")])
+    assert stored() == [(1, 9), (2, 2), (3, 4), (4, 12)]
+    for folder in ("_keys", "_merge", "_batch"):  # a table written before keys were noted
+        (tmp_path / "posts" / folder).rename(tmp_path / folder)
+    upsert([(2, 13, "c")])
+    assert stored() == [(1, 9), (2, 13), (3, 4), (4, 12)]
+
+
+def test_small_batch_reaches_only_its_folders(spark, tmp_path):
+    table, schema = str(tmp_path / "posts"), "id bigint, msg_no bigint, day string"
+    rows = spark.range(600).selectExpr("id", "id msg_no", "concat('d', id div 100) day")
+    jobs.upsert_batch(rows, table, ["id"], ["msg_no"], ["day"])
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "posts").glob("day=*/*.parquet")}
+    batch = spark.createDataFrame([(210, 1000, "d5"), (220, 1000, "d2")], schema)
+    placed = jobs.in_stored_partitions(batch, table, ["id"], ["day"])
+    stored = spark.read.schema(schema).parquet(table).where(jobs.partitions_of(placed, ["day"]))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "d2" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0] and stored.count() == 100
+    jobs.upsert_batch(batch, table, ["id"], ["msg_no"], ["day"])
+    after = {p: p.stat().st_mtime_ns for p in (tmp_path / "posts").glob("day=*/*.parquet")}
+    assert {p.parent.name for p in before.keys() ^ after.keys()} == {"day=d2"}
+    assert spark.read.schema(schema).parquet(table).where("msg_no = 1000").count() == 2
 
 
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
