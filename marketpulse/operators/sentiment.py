@@ -25,6 +25,8 @@ from marketpulse.functions.text import SENTENCE_SPLIT, SENTENCE_TRIM, TOKEN_PATT
 NEGATORS = ["not", "no", "never"]
 # Words per bucket of the lexicon's hash table.
 BUCKET_WORDS = 4
+# A longer lexicon is joined instead of travelling in the plan.
+WORDS_IN_PLAN = 100_000
 
 
 def word_weight_sql(lexicon: DataFrame) -> str:
@@ -32,12 +34,15 @@ def word_weight_sql(lexicon: DataFrame) -> str:
 
     The lexicon becomes a constant hash table, an array of small maps, so a look-up
     costs the same for any number of words.  Entries that are no single token match
-    nothing and are left out; of a repeated word the largest weight counts.
+    nothing and are left out; of a repeated word the largest weight counts.  A lexicon
+    beyond ``WORDS_IN_PLAN`` fails; :func:`score_texts` joins it.
     """
     word = F.lower("word")
     rows = (lexicon.where(F.col("weight").isNotNull() & F.col("word").rlike(f"^{TOKEN_PATTERN}$"))
             .groupBy(word.alias("word")).agg(F.max("weight").alias("weight"))
-            .select("word", "weight", F.hash("word").alias("hash")).orderBy("word").collect())
+            .select("word", "weight", F.hash("word").alias("hash")).orderBy("word").limit(WORDS_IN_PLAN + 1).collect())
+    if len(rows) > WORDS_IN_PLAN:
+        raise ValueError(f"more than {WORDS_IN_PLAN} words in the lexicon: use score_texts")
     buckets = [[] for _ in range(len(rows) // BUCKET_WORDS + 1)]
     for r in rows:
         buckets[r["hash"] % len(buckets)].append(f"{r['word']}:{r['weight']}")
@@ -108,7 +113,13 @@ def classify_sentences_lexicon(sentences: DataFrame, lexicon: DataFrame) -> Data
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
                 out_col: str = "score") -> DataFrame:
-    """Adds the sentence-mean score of ``text_col`` (a double in [-2, 2] or NULL), with no shuffle."""
+    """Adds the sentence-mean score of ``text_col`` (a double in [-2, 2] or NULL).
+
+    There is no shuffle unless the lexicon is too long to travel in the plan.
+    """
+    if lexicon.select("word").limit(WORDS_IN_PLAN + 1).count() > WORDS_IN_PLAN:
+        scores = score_texts_by_join(texts, lexicon, text_col).select(F.col("text").alias("scored_text"), F.col("score").alias(out_col))
+        return texts.join(scores, F.col(text_col) == F.col("scored_text"), "left").drop("scored_text")
     return texts.withColumn(out_col, score_column(text_col, word_weight_sql(lexicon)))
 
 
@@ -124,7 +135,8 @@ def score_texts_by_join(texts: DataFrame, lexicon: DataFrame, text_col: str = "t
                         F.col("tokens"))
     toks = toks.withColumn("sign", F.when(
         (F.col("pos") > 0) & F.element_at("tokens", F.col("pos")).isin(NEGATORS), -1).otherwise(1))
-    lex = lexicon.select(F.lower("word").alias("token"), "weight").where(F.col("weight").isNotNull())
+    lex = (lexicon.where(F.col("weight").isNotNull()).groupBy(F.lower("word").alias("token"))
+           .agg(F.max("weight").alias("weight")))
     weighted = toks.join(lex, "token", "left").select(
         "text", "sentence_no", (F.coalesce("weight", F.lit(0)) * F.col("sign")).alias("w"))
     classes = weighted.groupBy("text", "sentence_no").agg(F.sum("w").alias("total"))

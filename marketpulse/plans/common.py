@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse.functions.times import post_time, utc_date
-from marketpulse.operators.entities import named_entities, names_any, watch_list
+from marketpulse.operators.entities import naming
 from marketpulse.sources.tables import read_table
 
 
@@ -21,7 +21,6 @@ def naming_rows(spark: SparkSession, root: str, keep_null_ts: bool = False) -> D
     Columns: id, ts, minute, day, text, followers, user_id, entities.
     """
     tweets = load(spark, root, "tweets")
-    pairs = watch_list(load(spark, root, "entities"))
     ts = post_time(F.col("created_at"))
     rows = tweets.select(
         "id", ts.alias("ts"), "text", F.col("user.followers_count").alias("followers"),
@@ -29,8 +28,7 @@ def naming_rows(spark: SparkSession, root: str, keep_null_ts: bool = False) -> D
     rows = rows.where(F.col("text").isNotNull())
     if not keep_null_ts:
         rows = rows.where(F.col("ts").isNotNull())
-    rows = rows.where(names_any("text", pairs))
-    rows = rows.withColumn("entities", named_entities("text", pairs))
+    rows = naming(rows, load(spark, root, "entities"))
     return rows.withColumn("minute", F.date_trunc("minute", "ts")).withColumn("day", utc_date(F.col("ts")))
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 
+from marketpulse.operators import entities, sentiment
 from marketpulse.operators.series import join_shortly_before
 from marketpulse.plans import posts, prices, studies
 from marketpulse.sinks import writers
@@ -95,3 +96,27 @@ def test_repeated_run_leaves_every_file_of_the_bar_store(spark, roots, tmp_path)
     before = files()
     prices.resume_bar_store(spark, roots["sf0.001"], str(tmp_path / "store"))
     assert before and files() == before
+
+
+def test_long_lists_give_what_short_ones_give(spark, monkeypatch):
+    """Made-up companies and posts; the long forms are forced on lists that the short ones can also take."""
+    rng = random.Random(2)
+    names = ["".join(rng.choices("abcd ", k=rng.randint(1, 6))).strip() or "a" for _ in range(300)] + ["a.c", "^b", "Ab", "a-b"]
+    listed = spark.createDataFrame([(f"e{n % 250}", name) for n, name in enumerate(names)] + [(None, "abc"), ("x", None)],
+                                   "entity string, pattern string")
+    texts = [None, "", "ab"] + ["".join(rng.choices("abcDE -", k=rng.randint(1, 30))) for _ in range(400)]
+    rows = spark.createDataFrame([(n % 300, t) for n, t in enumerate(texts)], "id bigint, text string")
+    short = {(r.id, r.text, tuple(sorted(r.entities))) for r in entities.with_entities(rows, listed).collect()}
+    words = spark.createDataFrame([("ab", 1), ("AB", 2), ("cd", -2), ("b", None)], "word string, weight int")
+    scored = rows_of_spark(sentiment.score_texts(rows, words), ["id", "text", "score"])
+    monkeypatch.setattr(entities, "is_long", lambda _: True)
+    assert {(r.id, r.text, tuple(sorted(r.entities))) for r in entities.with_entities(rows, listed).collect()} == short
+    monkeypatch.setattr(sentiment, "WORDS_IN_PLAN", 1)
+    assert_same_bag(rows_of_spark(sentiment.score_texts(rows, words), ["id", "text", "score"]), scored)
+
+
+def test_hundred_thousand_patterns(spark):
+    listed = spark.range(100_000).selectExpr("concat('e', id) entity", "concat('company ', id, ' ltd') pattern")
+    rows = spark.createDataFrame([(n, f"we like Company {n * 37} Ltd") for n in range(500)], "id bigint, text string")
+    got = {(r.id, r.entity) for r in entities.tag_entities(rows, listed).collect()}
+    assert got == {(n, f"e{n * 37}") for n in range(500)}
