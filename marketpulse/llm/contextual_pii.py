@@ -8,6 +8,7 @@ almost always surround personal data reveal identifiers of other forms.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 # What may be an identifier: at least five characters with a digit or an @ among them.
-TOKEN = re.compile(r"(?<!\S)(?=\S*[0-9@])\S{5,200}(?!\S)")
+TOKEN = re.compile(r"(?<!\S)(?=\S*[0-9@])\S{5,}+(?!\S)")
 EDGE = ".,;:!?\"'()[]{}<>"
 
 
@@ -64,6 +65,20 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def words_before(text: str, start: int, n: int = 2) -> list[str]:
+    width = 80
+    while len(words := text[max(0, start - width):start].split()) <= n and width < start:
+        width *= 4  # until one word more shows that these are whole
+    return words[-n:]
+
+
+def words_after(text: str, end: int, n: int = 1) -> list[str]:
+    width = 40
+    while len(words := text[end:end + width].split()) <= n and end + width < len(text):
+        width *= 4
+    return words[:n]
+
+
 def in_context(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     """Strings that may be identifiers, with the two words before and the word after.
 
@@ -78,10 +93,11 @@ def in_context(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
                 spans.append((start, start + len(body), None))
     out = []
     for start, end, kind in spans:
-        before = text[max(0, start - 80):start].lower().split()[-2:]
-        after = text[end:end + 40].lower().split()[:1]
-        out.append({"start": start, "end": end, "kind": kind, "value": text[start:end][:200],
-                    "before": " ".join(before).strip(EDGE), "after": " ".join(after).strip(EDGE)})
+        # Values are only told apart, so a digest stands for a long one.
+        value = text[start:end] if end - start <= 64 else hashlib.sha256(text[start:end].encode("utf-8", "replace")).hexdigest()
+        out.append({"start": start, "end": end, "kind": kind, "value": value,
+                    "before": " ".join(words_before(text, start)).lower().strip(EDGE),
+                    "after": " ".join(words_after(text, end)).lower().strip(EDGE)})
     return out
 
 
@@ -108,21 +124,23 @@ def trusted_patterns(spans: DataFrame, turns: int = 3, least_seeds: int = 3, tru
 
     A value starts with score 1 if its form is known.  In each turn a pattern
     scores the mean over the distinct values it surrounds, and an unknown value
-    takes the score of its best pattern if that has been trusted.  A pattern needs
-    ``least_seeds`` distinct values of known form and a score of ``trust``.
+    takes score and kind of its best trusted pattern, so that it can help to start
+    further patterns.  A pattern is trusted with ``least_seeds`` distinct values of
+    known kind and a score of ``trust``.
     """
     edges = staged(spans.select("pattern", "value", "kind").groupBy("pattern", "value").agg(F.max("kind").alias("kind")),
                    "pattern-graph")
-    seeds = edges.where("kind is not null").groupBy("pattern").agg(
-        F.count("*").alias("seeds"), F.mode("kind", True).alias("pattern_kind")).where(F.col("seeds") >= least_seeds)
-    edges = edges.join(seeds, "pattern")
-    scores = edges.select("value").where("false").withColumn("score", F.lit(0.0))
+    found = edges.select("value", F.lit(0.0).alias("score"), F.col("kind").alias("found_kind")).where("false")
     for _ in range(turns):
-        rated = edges.join(scores, "value", "left").withColumn(
-            "score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
-        patterns = staged(rated.groupBy("pattern", "pattern_kind").agg(F.avg("score").alias("score"))
-                          .where(F.col("score") >= trust), "patterns")
-        scores = edges.join(patterns.select("pattern", "score"), "pattern").groupBy("value").agg(F.max("score").alias("score"))
+        rated = edges.join(found, "value", "left").select(
+            "pattern", F.coalesce("kind", "found_kind").alias("kind"),
+            F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score"))
+        patterns = staged(rated.groupBy("pattern").agg(
+            F.avg("score").alias("score"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("pattern_kind"))
+            .where((F.col("seeds") >= least_seeds) & (F.col("score") >= trust)), "patterns")
+        found = (edges.where("kind is null").join(patterns, "pattern").groupBy("value")
+                 .agg(F.max(F.struct("score", "pattern_kind")).alias("best"))
+                 .select("value", "best.score", F.col("best.pattern_kind").alias("found_kind")))
     return patterns.select("pattern", F.col("pattern_kind").alias("kind"), "score")
 
 
@@ -136,8 +154,11 @@ def personal_data(docs: DataFrame, key: str, text: str) -> DataFrame:
     """
     rows = staged(docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"),
                               find_spans(F.col(text)).alias("found")), "spans")
-    patterns = F.array(F.concat(F.lit("2 "), "s.before"),
-                       F.concat(F.lit("1 "), F.substring_index("s.before", " ", -1), F.lit(" _ "), "s.after"))
+    # Without a word beside it, a value has no context to judge by.
+    patterns = F.array_compact(F.array(
+        F.when(F.col("s.before") != "", F.concat(F.lit("2 "), "s.before")),
+        F.when(F.concat("s.before", "s.after") != "",
+               F.concat(F.lit("1 "), F.substring_index("s.before", " ", -1), F.lit(" _ "), "s.after"))))
     spans = (rows.select("key", "text_hash", F.explode("found").alias("s"))
              .select("key", "text_hash", "s.*", F.explode(patterns).alias("pattern")))
     trusted = trusted_patterns(spans)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marketpulse.llm.common import read_table, staged
 
-MASKS = ("11111", "1101011", "11001011")  # five words are read by each
+# Five words are read by each.  Together they meet every way to replace a fifth of seven to ten words.
+MASKS = ("11111", "110111", "1101011", "11001011")
 FILTER_BITS = 25
 STRETCH = 1 << 20  # bytes hashed at a time
 BASE = 0x9E3779B97F4A7C15
@@ -132,7 +133,8 @@ def benchmark_overlaps(docs: DataFrame, key: str, text: str, benchmark: DataFram
     (all of a shorter item) agree in at least ``similarity`` of their positions.
     Returns ``key``, ``item``, ``matched_words`` and ``similarity`` (of the best
     such stretch), one row for each pair.  Items of fewer than five words hold
-    no seed and are never reported; null and empty texts have no overlap.  Rows
+    no seed and are never reported, and five or six words with one replaced may be
+    missed; null and empty texts have no overlap.  Rows
     that share a key count as one document.
     """
     items = staged(passages(benchmark, item, item_text, least_words), "benchmark")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -186,3 +187,37 @@ def test_pipeline_stages_keep_the_columns(spark, roots, table):
         assert kept.dtypes == docs.dtypes and 0 < kept.count() <= docs.count()
         docs = staged(kept, "trial")
     assert corpus_pipeline.STAGES[-1][1](spark, docs, roots["sf0.001"]).where("not restored").count() == 0
+
+
+def test_every_pair_of_replaced_words_is_met(spark):
+    """A made-up ten-word item with any two words replaced is found, and so is a shorter one with one replaced."""
+    words = [f"word{c}" for c in "abcdefghij"]
+    items = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(7, 11)], "item bigint, body string")
+    docs = []
+    for n in range(7, 11):
+        for bad in combinations(range(n), n // 5):
+            docs.append((n, " ".join(f"other{i}" if i in bad else w for i, w in enumerate(words[:n]))))
+    rows = spark.createDataFrame([(i, "some text before " + t + " and after", n) for i, (n, t) in enumerate(docs)],
+                                 "doc_id bigint, text string, item int")
+    found = {(r.doc_id, r.item) for r in spaced_seeds.benchmark_overlaps(rows, "doc_id", "text", items, "item", "body").collect()}
+    assert len(docs) == 7 + 8 + 9 + 45 and {(i, n) for i, (n, _) in enumerate(docs)} <= found
+
+
+def test_values_without_context_are_not_trusted(spark):
+    """Made-up addresses alone in their documents, and chains of contexts that reveal one another."""
+    docs = [(i, f"person{i}@example.com", "s") for i in range(30)] + [(100, "lot12345", "s"), (101, "2026-03-01", "s")]
+    docs += [(1000 + i, f"reach me under mail{i}@example.com", "s") for i in range(200)]
+    docs += [(300 + i, f"reach me under user-{i:02}", "s") for i in range(20)] + [(400 + i, f"my handle is user-{i:02}", "s") for i in range(20)]
+    docs += [(500, "my handle is user-" + "9" * 300, "s"), (501, "we sold " + "x" * 90 + " user-77", "s")]
+    rows = {r.doc_id: r.spans for r in contextual_pii.personal_data(spark.createDataFrame(docs, SCHEMA), "doc_id", "text").collect()}
+    assert rows[100] == rows[101] == rows[501] == ""
+    assert rows[300] == "email:15:22" and rows[500] == "email:13:318"
+
+
+def test_names_of_whole_pages_do_not_hide_them(spark):
+    page = ('<html><body class="single-post right-sidebar"><main id="sidebar-layout"><article class="post no-comments"><h1>Title {0}</h1>'
+            '<section class="side-effects"><p>Effects {0}</p></section><p class="advert">Buy now</p><p hidden>Gone</p>'
+            '<p class="lead">End {0}</p></article></main><div class="sidebar">Beside</div></body></html>')
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(8)]
+    got = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string"), "page_id", "url", "html")
+    assert {r.page_id: r.text for r in got.collect()} == {i: f"Title {i}\nEffects {i}\nEnd {i}" for i in range(8)}

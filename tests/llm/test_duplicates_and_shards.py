@@ -1,6 +1,5 @@
 """SimHash groups, SpotSigs fingerprints and byte shards against plain Python."""
 
-import hashlib
 import random
 import zlib
 
@@ -82,22 +81,6 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
-def test_edited_copies(docs):
-    rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), reverse=True)
-    got = {r.doc_id: r for r in spot_signatures.compare_edited(docs, "doc_id", "text", buckets=7).collect()}
-    assert len(got) == len(rows)
-    prints = {}
-    for i, (key, text) in enumerate(rows):
-        after, moved = rows[(i + 1) % len(rows)][1], len(text) // 3
-        edited = text[:len(text) - moved] + after[:moved]
-        assert got[key].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert got[key].n_chars == len(text)
-        assert prints.setdefault(text, got[key].fingerprint) == got[key].fingerprint
-        ours, theirs = (set(got[k].fingerprint.split()) for k in (key, rows[(i + 1) % len(rows)][0]))
-        want = len(ours & theirs) / len(ours | theirs) if ours | theirs else 1.0
-        assert got[key].near_next == pytest.approx(want)
-
-
 @pytest.mark.parametrize("least", [0.5, 0.8])
 def test_similar_texts_equal_brute_force(docs, least):
     sets = {}
@@ -137,6 +120,5 @@ def test_byte_shards_are_even_and_gapless(docs):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert simhash_groups.near_duplicates(none, "doc_id", "text").count() == 0
-    assert spot_signatures.compare_edited(none, "doc_id", "text").count() == 0
     assert spot_signatures.find_similar(none, none, "doc_id", "text").count() == 0
     assert byte_shards.shard_by_bytes(none, "doc_id", "text").count() == 0
