@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketpulse.llm.common import read_table
 
 UNKNOWN_PENALTY = 10.0  # below the lowest piece score, for a character outside the vocabulary
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 300_000  # some 60 MB in each worker process
 KEPT_LENGTH = 48
 WORD = re.compile(r" *[^ \n]+|\n| +")
 
