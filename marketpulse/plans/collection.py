@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from marketpulse.functions.times import post_time, utc_date
 from marketpulse.operators import aggregates
-from marketpulse.operators.merge import latest_by_key, merge_keep_incoming
+from marketpulse.operators.merge import concat_frames, latest_by_key, merge_keep_incoming
 from marketpulse.plans.common import load
 from marketpulse.session import fresh_dir
-from marketpulse.sinks.writers import write_post_archive
+from marketpulse.sinks.writers import POST_TABLE_SCHEMA, balanced, read_output, write_post_archive, write_table
 from marketpulse.sources import search as search_src
 from marketpulse.sources import stream as stream_src
 
@@ -49,6 +49,40 @@ def merge_posts_keep_incoming(spark: SparkSession, root: str) -> DataFrame:
     return merge_keep_incoming(stored, incoming, ["id"])
 
 
+def collected_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every copy of every post that has an id, from the lake, the stream, searches and archives.
+
+    ``seen_at`` tells when the copy was collected; archives don't know.
+    """
+    fields = ["id", "created_at", "text", "favorite_count", "user_id", "followers"]
+    lake = load(spark, root, "tweets").withColumns({
+        "user_id": F.col("user.id"), "followers": F.col("user.followers_count"), "seen_at": F.col("ingested_at")})
+    stream = stream_src.keep_statuses(load(spark, root, "stream_messages")).withColumns({
+        "text": F.try_variant_get("v", "$.text", "string"),
+        "favorite_count": F.try_variant_get("v", "$.favorite_count", "bigint"),
+        "user_id": F.try_variant_get("v", "$.user.id", "bigint"),
+        "followers": F.try_variant_get("v", "$.user.followers_count", "bigint"), "seen_at": F.col("received_at")})
+    search = page_posts(spark, root).withColumn("seen_at", F.col("fetched_at"))
+    archive = parse_post_archives(spark, root).withColumn("seen_at", F.lit(None).cast("timestamp"))
+    routes = {"lake": lake, "stream": stream, "search": search, "archive": archive}
+    return concat_frames(*[copies.select(*fields, F.lit(source).alias("source"), "seen_at")
+                           for source, copies in routes.items()]).where("id is not null")
+
+
+def unify_collected_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One current copy of every collected post, whatever route it came by, written by creation day.
+
+    The copy seen last wins as a whole, ties by its other fields.  They are all
+    in the order, so the greatest row is the answer and is combined before the shuffle.
+    """
+    out = out or fresh_dir(spark, "unify_collected_posts")
+    order = ["seen_at", "favorite_count", "followers", "text", "created_at", "user_id", "source"]
+    latest = collected_copies(spark, root).groupBy("id").agg(F.max(F.struct(*order)).alias("copy")).select("id", "copy.*")
+    write_table(latest.withColumn("day", utc_date(post_time(F.col("created_at")))), out, ["day"], balanced)
+    return read_output(spark, out, POST_TABLE_SCHEMA).select(
+        "id", "day", "created_at", "text", "favorite_count", "user_id", "followers", "source", "seen_at")
+
+
 ARCHIVE_NAME = r"(?:^|/)([^/]+)-st-(\d{4}-\d{2}-\d{2})-ed-(\d{4}-\d{2}-\d{2})\.json$"
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.operators import aggregates, filters
+from marketpulse.operators import aggregates, filters, spelling
 from marketpulse.operators.entities import tag_entities as tag
 from marketpulse.operators.merge import latest_by_key
 from marketpulse.plans.common import load, naming_rows, per_entity
@@ -81,6 +81,18 @@ def tag_entities(spark: SparkSession, root: str) -> DataFrame:
     return tag(load(spark, root, "tweets"), load(spark, root, "entities"))
 
 
+def misspelt_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that name a company only under a misspelling, with the misspelt word.
+
+    Sentiment jobs match names before they correct words, so they overlook these posts.
+    """
+    tweets, entities = load(spark, root, "tweets"), load(spark, root, "entities")
+    misspelt = spelling.misspelt_names(spelling.unknown_words(tweets, load(spark, root, "dictionary")), entities, "entity")
+    words = tweets.select("id", F.explode(spelling.checked_words(F.col("text"))).alias("word"))
+    found = words.join(misspelt, "word").distinct()
+    return found.join(tag(tweets, entities), ["id", "entity"], "left_anti").select("id", "entity", "word")
+
+
 def latest_post_revision(spark: SparkSession, root: str) -> DataFrame:
     """The most recently landed copy of each post."""
     tweets = load(spark, root, "tweets").select(

@@ -338,10 +338,30 @@ def continue_quote_logs(spark: SparkSession, root: str, log: str | None = None)
     return writers.read_output(spark, log, writers.POLLED_LOG_SCHEMA).select(*columns)
 
 
+def nse_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stored NSE bars, one per ticker and minute; of repeated ones that of the last file and key."""
+    bars = bar_src.scan_bar_store(load(spark, root, "nse_bar_day_files"), NSE_ZONE, origin=True)
+    return latest_by_key(bars.withColumn("minute", F.date_trunc("minute", "ts")), ["symbol", "minute"], ["path", "key"])
+
+
+def nse_minute_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One NSE price per ticker and minute from quotes, and from stored bars where no quote is.
+
+    Some bar files are on another price basis, so the bars of a day are brought to
+    that of its quotes.  The series is written by ticker and day.
+    """
+    out = out or fresh_dir(spark, "nse_minute_prices")
+    quotes = continue_quote_logs(spark, root, f"{out}/log").where("close is not null").withColumn("minute", F.date_trunc("minute", "ts"))
+    quotes = latest_by_key(quotes.select("symbol", "minute", "ts", F.col("close").cast("double").alias("quote")), ["symbol", "minute"], ["ts"])
+    bars = nse_minute_bars(spark, root).where("close is not null").select("symbol", "minute", F.col("close").cast("double").alias("bar"))
+    writers.write_table(series.fill_from_bars(quotes, bars, NSE_ZONE), f"{out}/series", ["symbol", "day"])
+    return writers.read_output(spark, f"{out}/series", writers.JOINED_PRICE_SCHEMA).select(
+        "symbol", "minute", "day", "price", "source", "factor")
+
+
 def quote_bar_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Polled quotes next to the stored bar of their minute; flags prices outside the bar's range."""
-    bars = bar_src.scan_bar_store(load(spark, root, "nse_bar_day_files"), NSE_ZONE, origin=True)
-    bars = latest_by_key(bars.withColumn("minute", F.date_trunc("minute", "ts")), ["symbol", "minute"], ["path", "key"])
+    bars = nse_minute_bars(spark, root)
     quotes = quotes_to_minutes(spark, root).select("symbol", "minute", "day", "last_price")
     price, known = F.col("last_price"), F.col("low").isNotNull() & F.col("high").isNotNull()
     return quotes.join(bars.select("symbol", "minute", "low", "high", "close"), ["symbol", "minute"]).select(

@@ -18,7 +18,9 @@ from marketpulse.plans.common import load
 from marketpulse.plans.posts import BOXES, FOLLOWED_USERS, TRACK_PHRASES
 from marketpulse.plans.prices import QUOTE_COLUMNS, stored_quotes_upsert
 from marketpulse.session import fresh_dir
-from marketpulse.sinks.writers import QUOTE_SCHEMA, read_output
+from marketpulse.sinks.writers import QUOTE_SCHEMA, SERIES_SCHEMA, read_output
+from marketpulse.sources.posts import flat_posts
+from marketpulse.sources.posts import scan_posts as read_posts
 from marketpulse.sources.stream import keep_statuses
 from marketpulse.sources.tables import stream_table
 from marketpulse.streaming import jobs
@@ -37,6 +39,13 @@ def stream_posts_to_lake(spark: SparkSession, root: str, out: str | None = None,
     return jobs.read_lake(spark, f"{run}/lake")
 
 
+def scan_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed post rows read back from the raw JSON files of the lake that the post stream fills."""
+    run = out or fresh_dir(spark, "scan_posts")
+    stream_posts_to_lake(spark, root, run)
+    return flat_posts(read_posts(spark, f"{run}/lake", line_end=jobs.MESSAGE_END))
+
+
 def stream_filtered_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream posts matching the subscription, with creation time and body unchanged."""
     run = out or fresh_dir(spark, "stream_filtered_posts")
@@ -53,10 +62,8 @@ def stream_latest_quotes(spark: SparkSession, root: str, out: str | None = None)
     run = out or fresh_dir(spark, "stream_latest_quotes")
     stream = stream_table(spark, root, "quote_pages")
     _run(jobs.stream_latest_quotes(stream, f"{run}/updates", f"{run}/checkpoint"))
-    latest = jobs.read_latest_emissions(
-        spark, f"{run}/updates", ["symbol", "ts"],
-        "symbol string, ts timestamp, last_price decimal(18,4), day_volume bigint, seq bigint")
-    return latest.select("symbol", "ts", "last_price", "day_volume", "seq")
+    schema = "ts timestamp, last_price decimal(18,4), day_volume bigint, seq bigint, symbol string, day date"
+    return read_output(spark, f"{run}/updates", schema).select("symbol", "ts", "last_price", "day_volume", "seq")
 
 
 def stream_upsert_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -105,8 +112,5 @@ def stream_minute_sentiment(spark: SparkSession, root: str, out: str | None = No
     stream = stream_table(spark, root, "stream_messages")
     _run(jobs.stream_minute_sentiment(stream, pairs, weight_sql, f"{run}/updates",
                                       f"{run}/checkpoint"))
-    latest = jobs.read_latest_emissions(
-        spark, f"{run}/updates", ["entity", "minute"],
-        "entity string, minute timestamp, day date, avg_net_sentiment double")
-    return latest.select("entity", "day", "minute", "avg_net_sentiment")
+    return read_output(spark, f"{run}/updates", SERIES_SCHEMA).select("entity", "day", "minute", "avg_net_sentiment")
 

@@ -49,6 +49,9 @@ PANEL_SCHEMA = ("symbol string, minute timestamp, price decimal(18,4), is_filled
                 "entity string, day date")
 SHARED_POST_SCHEMA = ("id bigint, user_id bigint, text string, lon double, lat double, geo_removed boolean, "
                       "day_key string")
+JOINED_PRICE_SCHEMA = "minute timestamp, price double, source string, factor double, symbol string, day date"
+POST_TABLE_SCHEMA = ("id bigint, seen_at timestamp, favorite_count bigint, followers bigint, text string, created_at string, "
+                     "user_id bigint, source string, day date")
 FILLED_SCHEMA = "minute timestamp, last_price decimal(18,4), is_filled boolean, symbol string, day date"
 
 
@@ -78,9 +81,9 @@ def read_series(spark: SparkSession, root: str, fmt: str = "json") -> DataFrame:
             .select("entity", "day", "minute", "avg_net_sentiment"))
 
 
-def write_table(df: DataFrame, root: str, partition_cols: Sequence[str]) -> str:
+def write_table(df: DataFrame, root: str, partition_cols: Sequence[str], spread=clustered) -> str:
     """A Parquet table partitioned by ``partition_cols``; replaces the whole output."""
-    (clustered(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (spread(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*partition_cols).parquet(root))
     return root
 

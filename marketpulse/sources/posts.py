@@ -29,6 +29,14 @@ def scan_posts(spark: SparkSession, root: str, schema: str = POST_JSON_SCHEMA,
     return spark.read.schema(schema + ", day_key string").option("lineSep", line_end).json(root)
 
 
+def flat_posts(posts: DataFrame) -> DataFrame:
+    """Lake posts with author and point as plain columns; everything else as it was sent."""
+    return posts.select(
+        "day_key", "id", "created_at", "text", "lang", "favorite_count", "retweet_count",
+        F.col("user.id").alias("user_id"), F.col("user.followers_count").alias("followers"),
+        coordinate(F.col("coordinates"), 0).alias("lon"), coordinate(F.col("coordinates"), 1).alias("lat"))
+
+
 def with_post_time(posts: DataFrame) -> DataFrame:
     return posts.withColumn("ts", post_time(F.col("created_at")))
 

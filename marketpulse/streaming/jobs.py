@@ -93,15 +93,15 @@ def stream_filtered_posts(messages: DataFrame, root: str, checkpoint: str, track
     return _start(writer, trigger)
 
 
-def _write_batch_output(root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that stores each batch under its own ``batch_id`` folder.
+def _keep_latest(root: str, keys: list[str], partition_cols: list[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer for update-mode streams: the table holds one row per key, of its latest batch.
 
-    A replayed batch overwrites its folder, so replays change nothing.
+    The partition must follow from the key.  A batch rewrites only the partitions it
+    updates, so the table grows with its keys, not with the batches; a replay changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(root))
+        upsert_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), root, keys, ["batch_id"],
+                     partition_cols, key_decides=True)
     return write
 
 
@@ -110,26 +110,17 @@ def stream_latest_quotes(pages: DataFrame, root: str, checkpoint: str,
     """Last polled value per ticker and update time, with state bounded by a watermark.
 
     Rows more than ``lateness`` behind the latest update time seen may be
-    dropped.  Updates are emitted as they happen and stored per batch; the
-    current table is the latest emission per key (:func:`read_latest_emissions`).
+    dropped.  Updates are merged into the table below ``root`` as they happen.
     """
     quotes = parse_quote_pages(pages)
     latest = (quotes.withWatermark("ts", lateness).groupBy("symbol", "ts")
               .agg(F.max_by(F.struct("last_price", "day_volume", "seq"), "seq").alias("q"))
-              .select("symbol", "ts", "q.last_price", "q.day_volume", "q.seq"))
-    writer = (latest.writeStream.outputMode("update").foreachBatch(_write_batch_output(root))
+              .select("symbol", "ts", "q.last_price", "q.day_volume", "q.seq", utc_date(F.col("ts")).alias("day")))
+    writer = (latest.writeStream.outputMode("update").foreachBatch(_keep_latest(root, ["symbol", "ts"], ["symbol", "day"]))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)
 
 
-def read_latest_emissions(spark: SparkSession, root: str, keys: Sequence[str],
-                          schema: str) -> DataFrame:
-    """The last emitted row per key of an update-mode stream stored per batch."""
-    emitted = read_output(spark, root, schema + ", batch_id bigint")
-    latest = latest_by_key(emitted, keys, ["batch_id"])
-    return latest.drop("batch_id")
-
-
 def partitions_of(rows: DataFrame, partition_cols: Sequence[str]) -> Column:
     """A condition on ``partition_cols`` alone that every partition in ``rows`` meets.
 
@@ -209,8 +200,8 @@ def stream_minute_sentiment(messages: DataFrame, pairs: list[tuple[str, str]], w
     """Per-entity one-minute tumbling windows of mean follower-scaled sentiment.
 
     Emits window updates as posts arrive (update mode) with state kept until
-    the watermark passes ``lateness``; each emission carries the window's
-    current mean, so the latest emission per (entity, minute) is the answer.
+    the watermark passes ``lateness``; each carries the window's current mean and
+    replaces the one stored before.
     """
     posts = post_messages(messages)
     text = F.try_variant_get("v", "$.text", "string")
@@ -229,6 +220,6 @@ def stream_minute_sentiment(messages: DataFrame, pairs: list[tuple[str, str]], w
                .select("entity", F.col("window.start").alias("minute"),
                        utc_date(F.col("window.start")).alias("day"),
                        (F.col("avg_net_sentiment") + F.lit(0.0)).alias("avg_net_sentiment")))
-    writer = (windows.writeStream.outputMode("update").foreachBatch(_write_batch_output(root))
+    writer = (windows.writeStream.outputMode("update").foreachBatch(_keep_latest(root, ["entity", "minute"], ["entity", "day"]))
               .option("checkpointLocation", checkpoint))
     return _start(writer, trigger)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketpulse.operators import spelling
+from marketpulse.operators.spelling import misspelt_names
 from marketpulse.plans import sentiment
 from tests import brute
 
@@ -89,3 +90,22 @@ def test_corrected_series_scores_corrected_text(spark, lake):
     expected = score_texts(mapping, lexicon, "corrected", "expected")
     joined = rows.join(expected, "text").where(~F.col("score").eqNullSafe(F.col("expected")))
     assert joined.count() == 0
+
+
+def test_misspelt_names_are_one_change_away(spark):
+    """Made-up names and words; one name has an accent, one a capital."""
+    names = ["vanta", "Lumora", "café", "a", None]
+    words = ["vanta", "vnta", "vannta", "vantu", "avnta", "vatna", "vatan", "vnata", "lumroa", "lumora", "umolra", "cafe", "caéf", "b", "", "ab"]
+    got = misspelt_names(spark.createDataFrame([(w,) for w in words], "word string"),
+                         spark.createDataFrame([(n,) for n in names], "entity string"), "entity")
+
+    def changed(word):
+        cuts = [word[:i] + word[i + 1:] for i in range(len(word))]
+        swaps = [word[:i] + word[i + 1] + word[i] + word[i + 2:] for i in range(len(word) - 1)]
+        return set(cuts) | set(swaps)
+
+    def near(word, name):
+        replaced = len(word) == len(name) and sum(a != b for a, b in zip(word, name)) == 1
+        return word != name and (replaced or name in changed(word) or word in changed(name))
+
+    assert {(r.word, r.entity) for r in got.collect()} == {(w, n) for w in words for n in names if n and near(w, n.lower())}
