@@ -10,6 +10,7 @@ largest share of its words.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +23,9 @@ from marketpulse.llm.common import read_table
 UNKNOWN = "und"
 SLOTS = 1 << 16  # weight rows that n-grams and words are hashed to
 GRAMS = (3, 4)
-CHUNK = 1 << 17  # characters scored at a time; a longer text is scored in such stretches
+CHUNK = 1 << 17  # characters whose features are taken at a time
 LETTER = re.compile(r"[^\W\d_]")
+GAP = re.compile(r"[\x00-@\[-`{-\x7f]")  # stands between words
 # Bytes of letters keep their value, others become blanks; a lower-cased text has no A-Z.
 KEEP = np.where((np.arange(256) >= 128) | ((np.arange(256) >= 97) & (np.arange(256) <= 122)), np.arange(256), 32
                 ).astype(np.uint8)
@@ -170,36 +172,60 @@ def train(texts: list[str], langs: list[str], batches: int = 60, seed: int = 7)
     return tagger
 
 
+def stretches(text: str) -> Iterator[str]:
+    """``text`` in parts of about ``CHUNK`` characters, cut between words."""
+    at = 0
+    while at < len(text):
+        gap = GAP.search(text, at + CHUNK)
+        end = gap.end() if gap else len(text)
+        yield text[at:end]
+        at = end
+
+
 def word_shares(tagger: Tagger, texts: list[str | None]) -> np.ndarray:
-    """Per text, the sum over its words of each language's probability, and the word count."""
+    """Per text, the sum over its words of each language's probability, and the word count.
+
+    Features are taken from a stretch at a time, but the chain runs through the whole text.
+    """
     totals = np.zeros((len(texts), len(tagger.labels) + 1))
-    stretch: list[tuple[int, str]] = []
+    waiting: list[tuple[int, str]] = []
+    emitted: list[np.ndarray] = []
+    owners: list[np.ndarray] = []
 
-    def score() -> None:
-        slots, starts, own = word_features(" ".join(s for _, s in stretch))
+    def emit() -> None:
+        slots, starts, own = word_features(" ".join(s for _, s in waiting))
         if len(starts):
-            begins = np.cumsum([0, *(len(s.lower().encode()) + 1 for _, s in stretch)])[:-1]
-            text_of = np.searchsorted(begins, starts, "right") - 1
+            begins = np.cumsum([0, *(len(s.lower().encode()) + 1 for _, s in waiting)])[:-1]
+            owners.append(np.array([i for i, _ in waiting])[np.searchsorted(begins, starts, "right") - 1])
+            emitted.append(tagger.emissions(slots, starts, own))
+        waiting.clear()
+
+    def score() -> None:
+        emit()
+        if emitted:
+            text_of = np.concatenate(owners)
             first = np.append(True, text_of[1:] != text_of[:-1])
-            share = forward_backward(tagger.emissions(slots, starts, own), tagger.moves, first)[0]
             begin = np.flatnonzero(first)
-            rows = np.array([i for i, _ in stretch])[text_of[begin]]
-            np.add.at(totals, (rows, slice(0, -1)), np.add.reduceat(share, begin, axis=0))
-            np.add.at(totals[:, -1], rows, np.diff(np.append(begin, len(starts))))
-        stretch.clear()
+            share = forward_backward(np.concatenate(emitted), tagger.moves, first)[0]
+            totals[text_of[begin], :-1] = np.add.reduceat(share, begin, axis=0)
+            totals[text_of[begin], -1] = np.diff(np.append(begin, len(text_of)))
+        emitted.clear()
+        owners.clear()
 
     size = 0
     for i, text in enumerate(texts):
         if text is None or not LETTER.search(text):
             continue
-        for at in range(0, len(text), CHUNK):
-            stretch.append((i, text[at:at + CHUNK]))
-            size += len(stretch[-1][1])
+        for part in stretches(text):
+            waiting.append((i, part))
+            size += len(part)
             if size >= CHUNK:
-                score()
+                emit()
                 size = 0
-    if stretch:
-        score()
+        if emitted:
+            score()
+            size = 0
+    score()
     return totals
 
 

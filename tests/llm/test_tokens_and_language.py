@@ -82,3 +82,13 @@ def test_odd_texts_have_no_language(spark):
     assert [r.found.lang for r in rows[:3]] == ["und"] * 3 and [r.found.score for r in rows[:3]] == [0.0] * 3
     unlabelled = word_language.label_languages(docs.withColumn("lang", docs.lang.substr(9, 1)).where("doc_id < 0"), "doc_id", "text", "lang")
     assert unlabelled.count() == 0
+
+
+def test_long_texts_are_labelled_as_a_whole(monkeypatch):
+    """Made-up sentences; short stretches force cuts that whole texts don't have."""
+    tagger = word_language.train(["the cat sat on the mat. it was warm", "der Hund lief über die Straße. es war kalt"] * 9, ["en", "de"] * 9, 20)
+    texts = ["the dog lief on die mat " * n for n in (1, 40, 7)] + [None, "", "12 !", "x" * 300 + " the cat", "Straße,Hund;the\ncat"] * 2
+    whole = word_language.word_shares(tagger, texts)
+    assert whole[:, -1].tolist() == [6, 240, 42, 0, 0, 0, 3, 4, 0, 0, 0, 3, 4]
+    monkeypatch.setattr(word_language, "CHUNK", 50)
+    assert np.allclose(word_language.word_shares(tagger, texts), whole, atol=1e-3)
