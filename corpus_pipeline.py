@@ -49,7 +49,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, checked by decoding them."""
-    return encode_and_check(docs, "doc_id", "text", vocabulary_path())
+    # The workers still hold what earlier stages left in memory, so they remember fewer words.
+    return encode_and_check(docs, "doc_id", "text", vocabulary_path(), kept_words=300_000)
 
 
 STAGES = [

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketpulse.llm.common import read_table
 
 UNKNOWN_PENALTY = 10.0  # below the lowest piece score, for a character outside the vocabulary
-KEPT_WORDS = 300_000  # some 60 MB in each worker process
+KEPT_WORDS = 1_000_000  # some 200 MB in each worker process
 KEPT_LENGTH = 48
 WORD = re.compile(r" *[^ \n]+|\n| +")
 
@@ -32,14 +32,15 @@ WORD = re.compile(r" *[^ \n]+|\n| +")
 class Words(dict):
     """Segmented words of this worker process; starts anew when it is full."""
 
-    def __init__(self, segment):
+    def __init__(self, segment, most: int):
         super().__init__()
         self.segment = segment
+        self.most = most
 
     def __missing__(self, word: str) -> bytes:
         ids = self.segment(word)
         if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= self.most:
                 self.clear()
             self[word] = ids
         return ids
@@ -53,7 +54,7 @@ class Pieces:
     text decodes to itself.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, kept_words: int = KEPT_WORDS):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
         self.automaton = ahocorasick.Automaton()
@@ -79,7 +80,7 @@ class Pieces:
         # Where no piece has a blank behind another character, nor a line end, the best path
         # always breaks there, so words can be segmented, and remembered, one by one.
         self.by_word = not crossing
-        self.words = Words(self.segment)
+        self.words = Words(self.segment, kept_words)
 
     def segment(self, text: str) -> bytes:
         """Piece ids of the best segmentation, as packed 32-bit integers."""
@@ -118,16 +119,16 @@ class Pieces:
 
 
 @lru_cache(2)
-def pieces(model: bytes) -> Pieces:
+def pieces(model: bytes, kept_words: int = KEPT_WORDS) -> Pieces:
     """One automaton per worker process."""
-    return Pieces(model)
+    return Pieces(model, kept_words)
 
 
-def encode(text: Column, model: bytes) -> Column:
+def encode(text: Column, model: bytes, kept_words: int = KEPT_WORDS) -> Column:
     """Piece ids (``array<int>``) of a text column; an empty or null text has none."""
     @F.arrow_udf("array<int>")
     def encode_pieces(texts: pa.Array) -> pa.Array:
-        vocabulary = pieces(model)
+        vocabulary = pieces(model, kept_words)
         packed = [vocabulary.encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -135,30 +136,31 @@ def encode(text: Column, model: bytes) -> Column:
     return encode_pieces(text)
 
 
-def decode(ids: Column, model: bytes) -> Column:
+def decode(ids: Column, model: bytes, kept_words: int = KEPT_WORDS) -> Column:
     """The text that piece ids stand for.  Control pieces give nothing; null ids give an empty text."""
     @F.arrow_udf("string")
     def decode_pieces(rows: pa.Array) -> pa.Array:
-        vocabulary = pieces(model)
+        vocabulary = pieces(model, kept_words)
         return pa.array([vocabulary.decode(r.values.to_numpy(zero_copy_only=False)) if r.is_valid else ""
                          for r in rows], pa.string())
 
     return decode_pieces(ids)
 
 
-def encode_and_check(docs: DataFrame, key: str, text: str, model_path: str) -> DataFrame:
+def encode_and_check(docs: DataFrame, key: str, text: str, model_path: str, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Encodes every text, decodes the result and compares it with the text.
 
     Returns ``key``, ``token_ids``, ``n_tokens`` and ``restored`` (whether
     decoding gives the same text; null counts as empty).  The vocabulary file is
-    read once and travels with the tasks.
+    read once and travels with the tasks.  ``kept_words`` bounds the segmented words
+    that a worker remembers: fewer take less memory and more time.
     """
     with open(model_path, "rb") as file:
         model = file.read()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("token_ids", encode(F.col("text"), model))
+    rows = rows.withColumn("token_ids", encode(F.col("text"), model, kept_words))
     return rows.select(F.col("key").alias(key), "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"),
-                       (decode(F.col("token_ids"), model) == F.col("text")).alias("restored"))
+                       (decode(F.col("token_ids"), model, kept_words) == F.col("text")).alias("restored"))
 
 
 def vocabulary_path(name: str = "piece_bpe_32k.model") -> str:
