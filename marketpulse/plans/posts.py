@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketpulse.operators import aggregates, filters, spelling
 from marketpulse.operators.entities import tag_entities as tag
 from marketpulse.operators.merge import latest_by_key
-from marketpulse.plans.common import load, naming_rows, per_entity
+from marketpulse.plans.common import load, naming_rows, per_entity, small_or_shuffled
 from marketpulse.session import fresh_dir
 from marketpulse.sinks.writers import SHARED_POST_SCHEMA, read_output, write_table
 from marketpulse.sources.posts import coordinate, post_view
@@ -87,10 +87,12 @@ def misspelt_mentions(spark: SparkSession, root: str) -> DataFrame:
     Sentiment jobs match names before they correct words, so they overlook these posts.
     """
     tweets, entities = load(spark, root, "tweets"), load(spark, root, "entities")
-    misspelt = spelling.misspelt_names(spelling.unknown_words(tweets, load(spark, root, "dictionary")), entities, "entity")
+    misspelt = small_or_shuffled(
+        spelling.misspelt_names(spelling.unknown_words(tweets, load(spark, root, "dictionary")), entities, "entity"))
     words = tweets.select("id", F.explode(spelling.checked_words(F.col("text"))).alias("word"))
     found = words.join(misspelt, "word").distinct()
-    return found.join(tag(tweets, entities), ["id", "entity"], "left_anti").select("id", "entity", "word")
+    # Both sides grow with the posts, whatever size Spark expects of them: neither may be broadcast.
+    return found.join(tag(tweets, entities).hint("merge"), ["id", "entity"], "left_anti").select("id", "entity", "word")
 
 
 def latest_post_revision(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketpulse.operators import spelling
 from marketpulse.operators.spelling import misspelt_names
-from marketpulse.plans import sentiment
+from marketpulse.plans import posts, sentiment
 from tests import brute
 
 
@@ -109,3 +109,18 @@ def test_misspelt_names_are_one_change_away(spark):
         return word != name and (replaced or name in changed(word) or word in changed(name))
 
     assert {(r.word, r.entity) for r in got.collect()} == {(w, n) for w in words for n in names if n and near(w, n.lower())}
+
+
+def test_misspelt_mentions_broadcast_no_posts(spark, roots):
+    """Words and names found in posts grow with them, so they must not travel through the driver."""
+    plan = posts.misspelt_mentions(spark, roots["sf0.001"])._jdf.queryExecution().executedPlan().toString().split("\n")
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    scans = 0
+    for n, line in enumerate(plan):
+        if "FileScan" in line and "text#" in line:
+            scans, depth = scans + 1, depths[n]
+            for above in range(n, -1, -1):
+                if depths[above] < depth:
+                    depth = depths[above]
+                    assert "BroadcastExchange" not in plan[above]
+    assert scans == 2
