@@ -7,6 +7,7 @@ import random
 from marketpulse.operators import entities, sentiment
 from marketpulse.operators.series import join_shortly_before
 from marketpulse.plans import posts, prices, studies
+from marketpulse.plans import sentiment as sentiment_jobs
 from marketpulse.sinks import writers
 from marketpulse.sources import bars
 from tests.compare import assert_same_bag, rows_of_spark
@@ -120,3 +121,10 @@ def test_hundred_thousand_patterns(spark):
     rows = spark.createDataFrame([(n, f"we like Company {n * 37} Ltd") for n in range(500)], "id bigint, text string")
     got = {(r.id, r.entity) for r in entities.tag_entities(rows, listed).collect()}
     assert got == {(n, f"e{n * 37}") for n in range(500)}
+
+
+def test_newest_minute_is_found_once_per_response(spark, roots):
+    pulls = spark.read.parquet(f"{roots['sf0.001']}/intraday_responses.parquet")
+    plan = bars.finished_bars(pulls)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    unfolded = next(n for n, line in enumerate(plan) if "Generate explode" in line)
+    assert [n > unfolded for n, line in enumerate(plan) if "array_max" in line] == [True]
