@@ -7,6 +7,8 @@ HyperLogLog++ sketches and quantile summaries that merge across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,24 +138,29 @@ def backfill_posts(posts: DataFrame, before, n: int) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "ts")
 
 
-def lagged_correlation(sentiment: DataFrame, returns: DataFrame, lag: int = 1) -> DataFrame:
-    """Pearson correlation of s(m) with r(m + lag) per entity and symbol.
+def lagged_correlations(sentiment: DataFrame, returns: DataFrame, lags: Iterable[int]) -> DataFrame:
+    """Pearson correlation of s(m) with r(m + lag) per entity, symbol and lag.
 
-    Uses numerically stable population moments; NULL for fewer than three
-    pairs or a constant side.
+    Each minute of sentiment is repeated once per lag, so both inputs are computed and
+    joined once for any number of lags.  Uses numerically stable population moments;
+    NULL for fewer than three pairs or a constant side.
     """
-    shifted = returns.select("symbol", (F.col("ts") - F.make_dt_interval(mins=F.lit(lag)))
-                             .alias("minute"), "r")
-    pairs = sentiment.join(shifted, ["symbol", "minute"]).where(
-        F.col("s").isNotNull() & F.col("r").isNotNull())
-    agg = pairs.groupBy("entity", "symbol").agg(
+    steps = F.array(*[F.lit(lag) for lag in dict.fromkeys(lags)])
+    later = sentiment.where(F.col("s").isNotNull()).select("entity", "symbol", "minute", "s", F.explode(steps).alias("lag"))
+    later = later.select("entity", "symbol", "lag", "s", (F.col("minute") + F.make_dt_interval(mins=F.col("lag"))).alias("ts"))
+    pairs = later.join(returns.where(F.col("r").isNotNull()), ["symbol", "ts"])
+    agg = pairs.groupBy("entity", "symbol", "lag").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("s", "r").alias("cov"),
         F.var_pop("s").alias("vs"), F.var_pop("r").alias("vr"))
     corr = F.when((F.col("n") >= 3) & (F.col("vs") > 0) & (F.col("vr") > 0),
                   F.col("cov") / F.sqrt(F.col("vs") * F.col("vr")))
-    return agg.select("entity", "symbol", F.lit(lag).alias("lag"), "n", corr.alias("correlation"))
+    return agg.select("entity", "symbol", "lag", "n", corr.alias("correlation"))
 
 
+def lagged_correlation(sentiment: DataFrame, returns: DataFrame, lag: int = 1) -> DataFrame:
+    """Pearson correlation of s(m) with r(m + lag) per entity and symbol."""
+    return lagged_correlations(sentiment, returns, [lag])
+
 
 def delivery_delays(posts: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per UTC hour of arrival: deliveries, mean and largest delay (seconds) and late ones.

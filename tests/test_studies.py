@@ -123,6 +123,18 @@ def test_hundred_thousand_patterns(spark):
     assert got == {(n, f"e{n * 37}") for n in range(500)}
 
 
+def test_lag_profile_reads_the_posts_once(spark, roots):
+    profile = sentiment_jobs.sentiment_lag_profile(spark, roots["sf0.01"], range(-1, 3))
+    scans = [line for line in profile._jdf.queryExecution().executedPlan().toString().split("\n")
+             if "FileScan" in line and "created_at" in line]
+    assert len(scans) == 1
+    rows = {(r.entity, r.lag): (r.n, r.correlation) for r in profile.collect()}
+    for r in sentiment_jobs.sentiment_vs_price_returns(spark, roots["sf0.01"], 2).collect():
+        n, correlation = rows[r.entity, 2]
+        assert n == r.n and (correlation is None) == (r.correlation is None)
+        assert correlation is None or abs(correlation - r.correlation) < 1e-9
+
+
 def test_newest_minute_is_found_once_per_response(spark, roots):
     pulls = spark.read.parquet(f"{roots['sf0.001']}/intraday_responses.parquet")
     plan = bars.finished_bars(pulls)._jdf.queryExecution().optimizedPlan().toString().split("\n")
