@@ -140,3 +140,11 @@ def test_newest_minute_is_found_once_per_response(spark, roots):
     plan = bars.finished_bars(pulls)._jdf.queryExecution().optimizedPlan().toString().split("\n")
     unfolded = next(n for n, line in enumerate(plan) if "Generate explode" in line)
     assert [n > unfolded for n, line in enumerate(plan) if "array_max" in line] == [True]
+
+
+def test_pulls_of_all_runs_are_parsed_in_one_pass(spark, roots, monkeypatch):
+    parse, calls = bars.parse_intraday_bars, []
+    monkeypatch.setattr(bars, "parse_intraday_bars", lambda *a, **b: calls.append(1) or parse(*a, **b))
+    runs = spark.read.parquet(f"{roots['sf0.01']}/intraday_responses.parquet").selectExpr("to_date(fetched_at)").distinct().count()
+    assert prices.resume_bar_store(spark, roots["sf0.01"]).count() > 0
+    assert runs > 1 and len(calls) == 1
