@@ -19,6 +19,8 @@ from marketpulse.functions.text import sql_string
 
 
 PATTERNS_IN_PLAN = 500
+# More patterns than this are never collected.
+PATTERNS_COLLECTED = 10_000
 
 
 def is_long(entities: DataFrame) -> bool:
@@ -27,10 +29,10 @@ def is_long(entities: DataFrame) -> bool:
 
 
 def watch_list(entities: DataFrame) -> list[tuple[str, str]]:
-    """(entity, pattern) pairs of the watch list, sorted by entity; fails for a long list."""
-    rows = entities.select("entity", "pattern").dropna().distinct().limit(PATTERNS_IN_PLAN + 1).collect()
-    if len(rows) > PATTERNS_IN_PLAN:
-        raise ValueError(f"more than {PATTERNS_IN_PLAN} patterns: use with_entities")
+    """(entity, pattern) pairs of the watch list, sorted by entity; fails beyond ``PATTERNS_COLLECTED``."""
+    rows = entities.select("entity", "pattern").dropna().distinct().limit(PATTERNS_COLLECTED + 1).collect()
+    if len(rows) > PATTERNS_COLLECTED:
+        raise ValueError(f"more than {PATTERNS_COLLECTED} patterns: use with_entities")
     return sorted((r["entity"], r["pattern"]) for r in rows)
 
 
