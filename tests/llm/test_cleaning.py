@@ -169,9 +169,23 @@ def test_template_text_is_told_from_the_article(spark):
     assert all("\n".join(parts[0]) in got[20 + i] for i in range(3))
 
 
+def test_wrappers_are_learned_from_every_page(spark):
+    """One page in 200 has plain text where the others have a linked line; 150 pages are edited copies of one article."""
+    rng = random.Random(8)
+    page = '<div class="text-{}"><p>{}</p><p>{}</p><p>{}</p></div><div class=more>{}</div><div>(c) Us</div>'
+    same = [prose(rng, 20) for _ in range(3)]
+    parts = [[same[0], f"{same[1]} {i}", same[2]] if i < 150 else [prose(rng, 20) for _ in range(3)] for i in range(400)]
+    for plain in (0, 170, 399):
+        lines = [f"line {i}" if i == plain else f'<a href="/{i}">line {i}</a>' for i in range(400)]
+        rows = [(i, "https://a.example/", page.format(i, *p, line)) for i, (p, line) in enumerate(zip(parts, lines, strict=True))]
+        got = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string"), "page_id", "url", "html")
+        assert {r.page_id: r.text for r in got.collect()} == {i: "\n".join([*p, f"line {i}"]) for i, p in enumerate(parts)}
+
+
 def test_wrapper_expression_marks_repeats_and_options():
     assert page_wrappers.folded(list("abababc")) == ["(a b)+", "c"]
     assert page_wrappers.align(["a", "(b)+", "c"], ["a", "b", "d", "c"]) == ["a", "(b)+", "(d)?", "c"]
+    assert page_wrappers.gathered(["a", "(b)+", "(c)?", "b", "d"]) == ["a", "((b)? (c)?)+", "d"]
 
 
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
