parse_quotes: parse each quote page once

Symptom: nse_minute_prices spent nearly all of its CPU on parsing quote pages.
Evidence: Spark had moved the "has a time and a quote" filter below the parser, where it cut out and parsed the page's JSON again for each part of the condition.
Fix: unfold the first entry of the page's data, so that rows without a quote are dropped after the parsing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 979 -> 696 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4725 -> 3175 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 159 -> 159 s, peak JVM execution memory of a task 113 -> 113 MB; with hot keys, at 1 GB of input CPU 991 -> 757 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -45,18 +45,18 @@ def parse_quotes(payloads: DataFrame, zone: str = NSE_ZONE) -> DataFrame:
     """
     parsed = payloads.select("seq", F.upper("symbol").alias("symbol"),
                              parse_variant(F.col("payload")).alias("v"))
-    fields = parsed.select(
-        "seq", "symbol",
-        F.try_variant_get("v", "$.lastUpdateTime", "string").alias("updated"),
-        F.try_variant_get("v", "$.data[0]", "map<string,string>").alias("q"))
+    # Unfolded, so that Spark drops rows after parsing: a filter on plain fields would parse each page several times more.
+    first = F.slice(F.try_variant_get("v", "$.data", "array<variant>"), 1, 1)
+    entries = parsed.select("seq", "symbol", F.try_variant_get("v", "$.lastUpdateTime", "string").alias("updated"),
+                            F.explode_outer(first).alias("entry"))
+    fields = entries.select("seq", "symbol", "updated", F.try_variant_get("entry", "$", "map<string,string>").alias("q"))
     typed = fields.select(
         "symbol",
-        local_to_utc(F.col("updated"), QUOTE_TIME_LAYOUT, zone).alias("ts"),
+        F.when(F.col("q").isNotNull(), local_to_utc(F.col("updated"), QUOTE_TIME_LAYOUT, zone)).alias("ts"),
         local_day(F.col("updated"), QUOTE_TIME_LAYOUT).alias("day"),
         *[to_price(F.col("q").getItem(src)).alias(dst) for dst, src in QUOTE_FIELDS.items()],
-        to_volume(F.col("q").getItem("totalTradedVolume")).alias("day_volume"),
-        "seq", F.col("q").isNotNull().alias("has_quote"))
-    return typed.where(F.col("ts").isNotNull() & F.col("has_quote")).drop("has_quote")
+        to_volume(F.col("q").getItem("totalTradedVolume")).alias("day_volume"), "seq")
+    return typed.where(F.col("ts").isNotNull())
 
 
 def parse_quote_pages(pages: DataFrame, zone: str = NSE_ZONE) -> DataFrame:

@@ -11,6 +11,7 @@ from marketpulse.functions.times import post_time
 from marketpulse.operators import filters
 from marketpulse.plans import prices
 from marketpulse.sinks import writers
+from marketpulse.sources.quotes import parse_quotes
 from marketpulse.streaming import jobs
 
 
@@ -114,3 +115,17 @@ def test_filters_reach_the_scan(spark, roots):
                           (filters.search_posts(posts, "a", "en", "2026-03-03", "2026-03-05", 10), "day_key")):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert column in plan.split("PushedFilters: [")[1].split("ReadSchema")[0]
+
+
+def test_quote_is_the_first_entry_and_needs_no_parsing_filter(spark):
+    # Payloads made up for the test: only the first three hold a usable quote.
+    update, quote = '"lastUpdateTime":"02-MAR-2026 09:23:03"', '{"lastPrice":"1,827.79"}'
+    payloads = [f'{{{update},"data":[{quote}]}}', f'{{{update},"data":[{quote},7]}}', f'{{{update},"data":[{{}}]}}',
+                f'{{{update},"data":[7,{quote}]}}', f'{{{update},"data":[null]}}', f'{{{update},"data":[]}}', f'{{{update},"data":{quote}}}',
+                f'{{{update}}}', f'{{"lastUpdateTime":"soon","data":[{quote}]}}', f'{{"data":[{quote}]}}', "[]", "{", None]
+    rows = [(i, "sarvn", payload) for i, payload in enumerate(payloads)]
+    quotes = parse_quotes(spark.createDataFrame(rows, "seq bigint, symbol string, payload string"))
+    found = sorted((r.seq, r.symbol, r.last_price and float(r.last_price)) for r in quotes.collect())
+    assert found == [(0, "SARVN", 1827.79), (1, "SARVN", 1827.79), (2, "SARVN", None)]
+    plan = quotes._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "parseJson" in line]
