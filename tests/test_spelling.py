@@ -56,6 +56,21 @@ def test_all_or_nothing_and_casing(spark):
     assert lenient["Thw stock is grxxt today"] == "The stock is grxxt today"
 
 
+def test_repeated_and_missing_texts(spark):
+    # Made-up texts: each known one comes out once, whether or not its words have a suggestion.
+    dictionary = spark.createDataFrame([("the", 10), ("stock", None), (None, 3)], "word string, frequency bigint")
+    texts = spark.createDataFrame([(t,) for t in ("Thw stock", None, "Thw stock", "", "xyzzy", "xyzzy")], "text string")
+    got = sorted((r["text"], r["corrected"]) for r in spelling.correct_texts(texts, dictionary).collect())
+    assert got == [("", ""), ("Thw stock", "The stock"), ("xyzzy", "xyzzy")]
+
+
+def test_rows_of_the_corrected_series_are_shuffled_without_their_texts(spark, roots):
+    series = sentiment.minute_series(spark, roots["sf0.001"], corrected=True)
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "hashpartitioning" in line and "entity#" in line and "minute#" in line]
+    assert grouped and not [line for line in grouped if "(text#" in line]
+
+
 def test_two_edits(spark):
     dictionary = spark.createDataFrame([("the", 10), ("then", 2)], "word string, frequency bigint")
     words = spark.createDataFrame([("hte",), ("tehn",), ("xyzzy",)], "word string")
