flag_bad_quote_pages: parse each page once when bad pages are kept

Symptom: price_sentiment_panel spends much of its CPU on finding the quote pages that give no quote.
Evidence: the filter on the error had moved below the parser, where it cut out and parsed the page's JSON again for each part of the condition.
Fix: unfold the first entry of the page's data, as the quote parser does, so that the filter runs after the parsing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1170 -> 790 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5495 -> 3647 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.20 GB, longest task 100 -> 78 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1240 -> 880 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -68,13 +68,14 @@ def flag_bad_quote_pages(pages: DataFrame) -> DataFrame:
     """seq and error: ``no_payload``, ``malformed``, ``no_quote`` or NULL."""
     payloads = extract_quote_payloads(pages).select("seq", "payload",
                                                     parse_variant(F.col("payload")).alias("v"))
-    has_quote = F.coalesce(F.size(F.try_variant_get("v", "$.data", "array<variant>")) > 0,
-                           F.lit(False))
-    return payloads.select(
+    # Unfolded as in parse_quotes: a filter on the error would parse each page several times more.
+    first = F.slice(F.try_variant_get("v", "$.data", "array<variant>"), 1, 1)
+    entries = payloads.select("seq", "payload", "v", F.posexplode_outer(first).alias("at", "entry"))
+    return entries.select(
         "seq",
         F.when(F.col("payload").isNull(), F.lit("no_payload"))
         .when(F.col("v").isNull(), F.lit("malformed"))
-        .when(~has_quote, F.lit("no_quote")).alias("error"))
+        .when(F.col("at").isNull(), F.lit("no_quote")).alias("error"))
 
 
 def split_snapshot_log(logs: DataFrame, zone: str = NSE_ZONE) -> DataFrame:

@@ -11,7 +11,7 @@ from marketpulse.functions.times import post_time
 from marketpulse.operators import filters
 from marketpulse.plans import prices
 from marketpulse.sinks import writers
-from marketpulse.sources.quotes import parse_quotes
+from marketpulse.sources.quotes import QUOTE_END, QUOTE_MARKER, flag_bad_quote_pages, parse_quotes
 from marketpulse.streaming import jobs
 
 
@@ -129,3 +129,14 @@ def test_quote_is_the_first_entry_and_needs_no_parsing_filter(spark):
     assert found == [(0, "SARVN", 1827.79), (1, "SARVN", 1827.79), (2, "SARVN", None)]
     plan = quotes._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not [line for line in plan if "Filter" in line and "parseJson" in line]
+
+
+def test_bad_pages_are_found_without_a_parsing_filter(spark):
+    # Pages made up for the test.
+    payloads = ['{"data":[{}]}', '{"data":[null]}', '{"data":[7, 8]}', '{"data":[]}', '{"data":{}}', "{}", "{", " "]
+    rows = [(i, "sarvn", QUOTE_MARKER + payload + QUOTE_END) for i, payload in enumerate(payloads)] + [(8, None, None)]
+    bad = flag_bad_quote_pages(spark.createDataFrame(rows, "seq bigint, symbol string, html string")).where("error is not null")
+    assert sorted((r.seq, r.error) for r in bad.collect()) == [
+        (3, "no_quote"), (4, "no_quote"), (5, "no_quote"), (6, "malformed"), (7, "no_payload"), (8, "no_payload")]
+    plan = bad._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "parseJson" in line]
